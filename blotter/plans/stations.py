@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import year_of
-from blotter.functions.geo import geodesic_km, has_location, usable_location
+from blotter.functions.geo import geodesic_km, geodesic_km_sql, has_location, usable_location
 from blotter.functions.labels import is_firearm, weapon_class
 from blotter.operators.joins import join
 from blotter.sources.tables import load_reports, load_table
@@ -140,8 +140,7 @@ def nearest_station_mismatch(reports: DataFrame, stations: DataFrame) -> DataFra
     )
 
     def nearest(col: str):
-        dists = F.transform(col, lambda s: geodesic_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"]))
-        return F.array_min(dists)
+        return F.expr(f"array_min(transform({col}, s -> {geodesic_km_sql('lat', 'lon', 's.lat', 's.lon')}))")
 
     judged = join(points, per_area, "area").select(
         "area", "n", (nearest("all_stations") < nearest("own_stations")).alias("mismatch")

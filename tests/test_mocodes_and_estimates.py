@@ -124,7 +124,7 @@ def test_arrest_model_scores_every_open_case(spark, small_dir):
     assert 0.0 <= models.arrest_model_auc(reports) <= 1.0
 
 
-def test_hotspots_are_a_kmeans_fixed_point(spark, small_dir):
+def test_hotspots_cover_every_located_report(spark, small_dir):
     spots = models.hotspot_clusters_job(spark, small_dir).collect()
     assert len(spots) == 12
     reports = load_reports(spark, small_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import calendar_date, valid_time_of_day
 from blotter.schemas import REPORT_NAMES, REPORT_TABLES
 from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table
-from blotter.workspace import path_exists, run_folder
+from blotter.workspace import list_folders, path_exists, run_folder
 
 
 def report_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -73,17 +73,28 @@ def _bucket(n: int) -> Column:
     return F.pmod(F.xxhash64("dr_no"), F.lit(n)).cast("int")
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 64) -> None:
+def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: int | None = None) -> None:
     """Merge ``batch`` into the current-state table at ``target``, keyed by ``dr_no``.
 
-    The table is Parquet partitioned by a hash bucket of ``dr_no``. Only the buckets the
-    batch touches are read, merged with :func:`latest_per_report`, materialised with a
-    reliable checkpoint (cutting the plan's link to the files it replaces) and written
-    back with dynamic partition overwrite. Merging is idempotent: applying the same batch
+    The table is Parquet partitioned by ``buckets`` (the bucket count, one folder) and
+    ``bucket``, a hash bucket of ``dr_no``. Only the buckets the batch touches are read,
+    merged with :func:`latest_per_report`, materialised with a reliable checkpoint
+    (cutting the plan's link to the files it replaces) and written back with dynamic
+    partition overwrite. Merging is idempotent: applying the same batch
     again leaves the table unchanged.
+
+    ``buckets`` defaults to the session's shuffle partition count when the table is first
+    written; later upserts keep the table's existing bucket count.
     """
+    exists = path_exists(spark, target)
+    if exists:
+        layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")]
+        if len(layout) != 1:
+            raise ValueError(f"{target} is not a current-state table")
+        buckets = int(layout[0].split("=", 1)[1])
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     incoming = latest_per_report(conform_reports(batch)).withColumn("bucket", _bucket(buckets))
-    if not path_exists(spark, target):
+    if not exists:
         merged = incoming
     else:
         current = spark.read.parquet(target)
@@ -94,10 +105,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: i
         )
         merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(buckets, "bucket")
+        merged.withColumn("buckets", F.lit(buckets))
+        .repartition(buckets, "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("buckets", "bucket")
         .parquet(target)
     )
 

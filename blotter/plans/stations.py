@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import year_of
-from blotter.functions.geo import geodesic_km, geodesic_km_sql, has_location, usable_location
+from blotter.functions.geo import geodesic_km, has_location, nearest_pair_sql, usable_location
 from blotter.functions.labels import is_firearm, weapon_class
 from blotter.operators.joins import join
 from blotter.sources.tables import load_reports, load_table
@@ -121,29 +121,27 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
 def nearest_station_mismatch(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Per area: located reports, those closer to another station than to their own, share.
 
-    Each area row of the broadcast lookup carries its assigned stations and the list of
-    all stations; per distinct (area, lat, lon) the nearest distance over each list is a
-    fold over the array, so no report is paired row-by-row with every station.
+    Each area row of the broadcast lookup carries the list of all stations; per distinct
+    (area, lat, lon) the nearest station overall and the nearest of the area's own are
+    found in one pass over that list, so no report is paired row-by-row with every
+    station, and a spherical screen leaves the exact geodesic to the one or two stations
+    that can win. Areas without a station drop out at the join.
     """
-    st = stations.select(F.struct(F.col("y").alias("lat"), F.col("x").alias("lon")).alias("s"), "prec")
+    st = stations.select(F.struct(F.col("y").alias("lat"), F.col("x").alias("lon"), "prec").alias("s"), "prec")
     everywhere = F.collect_list("s").over(Window.partitionBy())
     per_area = (
         st.withColumn("all_stations", everywhere)
-        .groupBy("prec")
-        .agg(F.collect_list("s").alias("own_stations"), F.first("all_stations").alias("all_stations"))
-        .withColumnRenamed("prec", "area")
+        .groupBy(F.col("prec").alias("area"))
+        .agg(F.first("all_stations").alias("all_stations"))
     )
     points = (
         reports.where(usable_location("lat", "lon"))
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-
-    def nearest(col: str):
-        return F.expr(f"array_min(transform({col}, s -> {geodesic_km_sql('lat', 'lon', 's.lat', 's.lon')}))")
-
-    judged = join(points, per_area, "area").select(
-        "area", "n", (nearest("all_stations") < nearest("own_stations")).alias("mismatch")
+    best = F.expr(nearest_pair_sql("lat", "lon", "all_stations", "q.prec = area"))
+    judged = join(points, per_area, "area").select("area", "n", best.alias("best")).select(
+        "area", "n", (F.col("best.nearest") < F.col("best.nearest_own")).alias("mismatch")
     )
     return (
         judged.groupBy("area")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.graph import connected_components
 from blotter.plans import approximate, delays, mocodes, models
 from blotter.sources.tables import load_reports
 from tests.conftest import assert_same_rows, duck_rows
@@ -67,7 +68,7 @@ def test_components_match_union_find(spark, odd_dir):
 def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([("d", "e"), ("c", "d"), ("b", "c"), ("a", "b"), ("x", "y")], "src string, dst string")
     vertices = spark.createDataFrame([(v,) for v in "abcdexyz"], "id string")
-    got = dict((r.id, r.label) for r in mocodes.connected_components(edges, vertices).collect())
+    got = dict((r.id, r.label) for r in connected_components(edges, vertices).collect())
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x", "z": "z"}
 
 

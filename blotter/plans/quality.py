@@ -214,3 +214,24 @@ AREA_NAME_CONSISTENCY_DUCKDB = f"""
 SELECT area, area_name, count(*) AS reports, count(*) OVER (PARTITION BY area) AS names_for_area
 FROM {_DUCK_REPORTS} GROUP BY area, area_name
 """
+
+
+def _duck_day(col: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match(split_part({col}, ' ', 1), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN try_strptime(split_part({col}, ' ', 1), '%m/%d/%Y')::DATE END)"
+    )
+
+
+INCIDENT_QUARANTINE_DUCKDB = f"""
+SELECT dr_no, table_name, reasons FROM (
+  SELECT dr_no, table_name, list_filter([
+    CASE WHEN {_duck_day('date_occ')} IS NULL THEN 'date_occ' END,
+    CASE WHEN {_duck_day('date_rptd')} IS NULL THEN 'date_rptd' END,
+    CASE WHEN time_occ IS NULL OR time_occ < 0 OR time_occ // 100 > 23 OR time_occ % 100 > 59 THEN 'time_occ' END,
+    CASE WHEN area NOT BETWEEN 1 AND 21 THEN 'area' END,
+    CASE WHEN lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0) THEN 'location' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT 'incidents_2010s' AS table_name, * FROM incidents_2010s
+        UNION ALL SELECT 'incidents_2020s', * FROM incidents_2020s))
+WHERE len(reasons) > 0
+"""

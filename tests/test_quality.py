@@ -60,20 +60,7 @@ def test_latest_tie_rule(spark):
 def test_quarantine_reasons(spark, odd_dir):
     bad = quality.incident_quarantine(spark, odd_dir)
     assert bad.columns == ["dr_no", "table_name", "reasons"]
-    day = "(CASE WHEN regexp_full_match(split_part({c}, ' ', 1), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(split_part({c}, ' ', 1), '%m/%d/%Y')::DATE END)"
-    expected = duck_rows(
-        odd_dir,
-        f"""SELECT dr_no, table_name, reasons FROM (
-              SELECT dr_no, table_name, list_filter([
-                CASE WHEN {day.format(c='date_occ')} IS NULL THEN 'date_occ' END,
-                CASE WHEN {day.format(c='date_rptd')} IS NULL THEN 'date_rptd' END,
-                CASE WHEN time_occ IS NULL OR time_occ < 0 OR time_occ // 100 > 23 OR time_occ % 100 > 59 THEN 'time_occ' END,
-                CASE WHEN area NOT BETWEEN 1 AND 21 THEN 'area' END,
-                CASE WHEN lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0) THEN 'location' END], lambda x: x IS NOT NULL) AS reasons
-              FROM (SELECT 'incidents_2010s' AS table_name, * FROM incidents_2010s
-                    UNION ALL SELECT 'incidents_2020s', * FROM incidents_2020s))
-            WHERE len(reasons) > 0""",
-    )
+    expected = duck_rows(odd_dir, quality.INCIDENT_QUARANTINE_DUCKDB)
     assert_same_rows(bad, expected)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import year_of
 from blotter.functions.geo import geodesic_km, has_location, nearest_pair_sql, usable_location
 from blotter.functions.labels import is_firearm, weapon_class
-from blotter.operators.joins import join
+from blotter.operators.joins import is_small, join
 from blotter.sources.tables import load_reports, load_table
 
 
@@ -118,7 +118,7 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
     )
 
 
-def nearest_station_mismatch(reports: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_station_mismatch(reports: DataFrame, stations: DataFrame, max_stations: int = 10_000) -> DataFrame:
     """Per area: located reports, those closer to another station than to their own, share.
 
     Each area row of the broadcast lookup carries the list of all stations; per distinct
@@ -126,7 +126,12 @@ def nearest_station_mismatch(reports: DataFrame, stations: DataFrame) -> DataFra
     found in one pass over that list, so no report is paired row-by-row with every
     station, and a spherical screen leaves the exact geodesic to the one or two stations
     that can win. Areas without a station drop out at the join.
+
+    The station list must be proven to hold at most ``max_stations`` rows, since every
+    area row carries all of it; a larger list is refused rather than truncated.
     """
+    if not is_small(stations, max_stations):
+        raise ValueError(f"more than {max_stations} stations; the nearest-station search needs a bounded list")
     st = stations.select(F.struct(F.col("y").alias("lat"), F.col("x").alias("lon"), "prec").alias("s"), "prec")
     everywhere = F.collect_list("s").over(Window.partitionBy())
     per_area = (

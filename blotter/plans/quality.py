@@ -77,11 +77,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: i
     """Merge ``batch`` into the current-state table at ``target``, keyed by ``dr_no``.
 
     The table is Parquet partitioned by ``buckets`` (the bucket count, one folder) and
-    ``bucket``, a hash bucket of ``dr_no``. Only the buckets the batch touches are read,
-    merged with :func:`latest_per_report`, materialised with a reliable checkpoint
-    (cutting the plan's link to the files it replaces) and written back with dynamic
-    partition overwrite. Merging is idempotent: applying the same batch
-    again leaves the table unchanged.
+    ``bucket``, a hash bucket of ``dr_no``. Only the buckets the batch touches are read
+    (partition pruning through the semi-join), merged with :func:`latest_per_report` and
+    written back with dynamic partition overwrite: new files are staged and replace the
+    touched buckets only when the job commits, after every read has finished, so a lost
+    executor re-reads intact files. Merging is idempotent: applying the same batch again
+    leaves the table unchanged.
 
     ``buckets`` defaults to the session's shuffle partition count when the table is first
     written; later upserts keep the table's existing bucket count.
@@ -103,7 +104,6 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: i
         merged = latest_per_report(kept.unionByName(incoming.select(*REPORT_NAMES))).withColumn(
             "bucket", _bucket(buckets)
         )
-        merged = merged.checkpoint(eager=True)
     (
         merged.withColumn("buckets", F.lit(buckets))
         .repartition(buckets, "bucket")

@@ -3,9 +3,9 @@
     spark-submit --py-files blotter.zip -m blotter <job> <tables_dir> <output_dir> [--mode overwrite]
     python -m blotter --list
 
-The session comes from ``spark-submit`` (or the local defaults); nothing here changes its
-settings. Jobs that write intermediate tables or run streams use the session's
-``spark.checkpoint.dir``.
+The session comes from ``spark-submit`` (or the local defaults); a session created here
+has the web UI off, and nothing else about it is changed. Jobs that write intermediate
+tables or run streams use the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.tables_dir and args.output_dir):
         parser.error("job, tables_dir and output_dir are required")
-    spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"blotter-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     JOBS[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output_dir)
     return 0
 

@@ -13,21 +13,26 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(c: Column | str) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
+
+
 def trim_and_cast(c: Column | str, type_name: str) -> Column:
     """Strip outer white space and convert; NULL when empty or not of the type."""
-    text = F.trim(as_column(c))
+    text = strip_ws(c)
     return F.when(text != "", text.try_cast(type_name))
 
 
 def blank_to_null(c: Column | str) -> Column:
-    """Trimmed text, NULL when empty."""
-    text = F.trim(as_column(c))
+    """Text without outer white space, NULL when nothing is left."""
+    text = strip_ws(c)
     return F.when(text != "", text)
 
 
 def parse_currency(c: Column | str, type_name: str = "decimal(12,2)") -> Column:
     """``$33,887`` -> 33887.00: drop every ``$`` and ``,``, trim, read as a number; else NULL."""
-    text = F.trim(F.regexp_replace(as_column(c), r"[$,]", ""))
+    text = strip_ws(F.regexp_replace(as_column(c), r"[$,]", ""))
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast(type_name))
 
 

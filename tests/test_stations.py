@@ -187,7 +187,9 @@ def test_strategy_plans(spark, small_dir):
     for strategy, op in expected.items():
         df = stations.incident_station_pairs(reports, st, strategy)
         df.count()
-        assert op in df._jdf.queryExecution().executedPlan().toString(), strategy
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert op in plan, strategy
+        assert plan.count("Exchange") == (1 if strategy == "broadcast" else 2), strategy
     with pytest.raises(ValueError):
         stations.incident_station_pairs(reports, st, "nested_loop")
 

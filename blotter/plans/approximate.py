@@ -24,16 +24,20 @@ def approx_distinct_locations_by_area(reports: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def stratified_report_sample(reports: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A random ``fraction`` of the reports of every area, drawn independently per report.
-
-    Each report is kept with probability ``fraction`` by a hash of its content and the
-    seed, so every area is sampled at the same rate, a large area never lands in one task,
-    and a rerun or a retried task keeps exactly the same rows.
+def stratified_report_sample(
+    reports: DataFrame, fraction: float = 0.01, seed: int = 7, fractions: dict[int, float] | None = None
+) -> DataFrame:
+    """A random sample of the reports of every area, each area sampled on its own.
+
+    Every row is kept independently with its area's fraction: ``fraction`` for all areas,
+    or the per-area ``fractions`` given (then through Spark's stratified ``sampleBy``;
+    areas not listed are left out). The generator is seeded per partition, so a rerun or a
+    retried task keeps the same rows, and no area is ever gathered into one task. With one
+    fraction for all areas no pass is spent listing the areas first.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in reports.columns])
-    unit = (F.pmod(key, F.lit(1_000_000_007)).cast("double")) / 1_000_000_007.0
-    return reports.where(unit < fraction)
+    if fractions is not None:
+        return reports.sampleBy("area", fractions, seed)
+    return reports.where(F.rand(seed) < fraction)
 
 
 def approx_distinct_locations_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,6 +109,12 @@ def test_sample_is_a_subset_at_the_rate(spark, small_dir):
     for area, k in sample.groupBy("area").count().collect():
         n = per_area[area]
         assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.1 * 0.9 * n) + 1
+    only_two = approximate.stratified_report_sample(reports, fractions={1: 0.5, 2: 0.2})
+    got = dict(only_two.groupBy("area").count().collect())
+    assert set(got) == {1, 2}
+    for area, p in ((1, 0.5), (2, 0.2)):
+        n = per_area[area]
+        assert abs(got[area] - p * n) <= 4 * math.sqrt(p * (1 - p) * n) + 1
 
 
 def test_firearm_model_beats_chance_on_held_out_reports(spark, small_dir):

@@ -1,0 +1 @@
+"""Column expressions: dates, text cleaning, labels and geodesic distance."""

@@ -152,14 +152,14 @@ def quarantined(reports_by_table: DataFrame) -> DataFrame:
 def write_validated(reports_by_table: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write valid rows and quarantined rows (with reasons) in one pass over the input.
 
-    One Parquet dataset partitioned by ``verdict``: ``verdict=valid`` is the validated
-    table and ``verdict=quarantine`` the quarantine table. Returns both locations.
+    One Parquet dataset partitioned by ``outcome``: ``outcome=valid`` is the validated
+    table and ``outcome=quarantine`` the quarantine table. Returns both locations.
     """
     checked = with_reasons(reports_by_table).withColumn(
-        "verdict", F.when(F.size("reasons") > 0, "quarantine").otherwise("valid")
+        "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("valid")
     )
-    checked.write.mode("errorifexists").partitionBy("verdict").parquet(out_dir)
-    return f"{out_dir}/verdict=valid", f"{out_dir}/verdict=quarantine"
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return f"{out_dir}/outcome=valid", f"{out_dir}/outcome=quarantine"
 
 
 def incident_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

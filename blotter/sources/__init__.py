@@ -1,0 +1 @@
+"""Reading the report tables and the raw CSV exports."""

@@ -1,9 +1,11 @@
 """Streaming ingest of incident CSV export files as they land in a watched folder.
 
-Each landed file is read whole as one text value (export files are written in chunks,
-so one file is one bounded task), split into numbered lines and classified against its
-own first line with the same rules as the batch conversion. The file source records the
-files it has taken in the checkpoint, so after a stop no file is lost or read twice.
+Landed files are read by Spark's line-based text source, in splits, and their lines are
+numbered per file with :func:`blotter.sources.csv_lines.number_lines`, so no file is ever
+gathered into one task. Each batch is classified with the same rules as the batch
+conversion (header copies, blank lines, field counts) against each file's own first line.
+The file source records the files it has taken in the checkpoint, and a file is never
+split across batches, so after a stop no file is lost or read twice.
 
 Records and rejected lines are written per micro-batch to folders named by the batch id:
 a batch replayed after a failure overwrites exactly what it wrote before.
@@ -12,10 +14,9 @@ a batch replayed after a failure overwrites exactly what it wrote before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.sources.csv_lines import line_kind, records_of, rejects_of
+from blotter.sources.csv_lines import classify_lines, number_lines, records_of, rejects_of, split_lines
 
 # Columns the ingest keeps from each record.
 INGEST_COLUMNS = [
@@ -24,42 +25,22 @@ INGEST_COLUMNS = [
 ]
 
 
-def export_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Files landing in ``landing`` as (``source_file``, ``content``) rows; fixed text schema."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing)
-        .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content"))
-    )
-
-
-def classified_lines(files: DataFrame) -> DataFrame:
-    """Every line of every file with its number, text and ``kind``; a final newline adds no line."""
-    split = F.split(F.col("content"), r"\r?\n", -1)
-    lines = F.when(F.element_at(split, -1) == "", F.slice(split, 1, F.size(split) - 1)).otherwise(split)
-    exploded = files.select("source_file", F.posexplode(lines).alias("pos", "line"), F.element_at(lines, 1).alias("_header"))
-    return exploded.select(
-        "source_file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "line",
-        line_kind(F.col("line"), F.col("pos") + 1, F.col("_header")).alias("kind"),
-    )
+def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of the files landing in ``landing``, with their file and split (fixed text schema)."""
+    return split_lines(spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(landing))
 
 
-def start_csv_ingest(files: DataFrame, target: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def start_csv_ingest(lines: DataFrame, target: str, quarantine: str, checkpoint: str) -> StreamingQuery:
     """Convert each batch of landed files: records to ``target``, rejects to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.persist()
+        classified = classify_lines(number_lines(batch)).persist()
         records_of(classified).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         rejects_of(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         classified.unpersist()
 
     return (
-        classified_lines(files)
-        .writeStream.option("checkpointLocation", checkpoint)
+        lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()

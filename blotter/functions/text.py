@@ -13,9 +13,13 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters stripped from both ends of a text field.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Text without leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
+    return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
 def trim_and_cast(c: Column | str, type_name: str) -> Column:

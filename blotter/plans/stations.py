@@ -18,6 +18,7 @@ from blotter.functions.dates import year_of
 from blotter.functions.geo import geodesic_km, has_location, nearest_pair_sql, usable_location
 from blotter.functions.labels import is_firearm, weapon_class
 from blotter.operators.joins import is_small, join
+from blotter.schemas import WGS84_A, WGS84_F
 from blotter.sources.tables import load_reports, load_table
 
 
@@ -239,3 +240,111 @@ FROM ({LOCATED_FIREARM_INCIDENTS_DUCKDB}) r JOIN police_stations s ON s.prec = r
 WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL AND r.lat BETWEEN -90 AND 90
 GROUP BY s.division
 """
+
+
+def _duck_geodesic(source: str, lat1: str, lon1: str, lat2: str, lon2: str, steps: int = 12) -> str:
+    """DuckDB SQL adding ``distance_km`` to every row of ``source`` (a SELECT without WITH).
+
+    An independent rendering of the WGS-84 geodesic for checking the Spark expression:
+    Vincenty's iteration unrolled as a chain of materialised steps.
+    """
+    f, a = WGS84_F, WGS84_A
+    b = (1 - f) * a
+    k = (a * a - b * b) / (b * b)
+    ctes = [
+        f"""s0 AS MATERIALIZED (SELECT *, sin(atan({1 - f!r} * tan(radians({lat1})))) AS _su1,
+              cos(atan({1 - f!r} * tan(radians({lat1})))) AS _cu1,
+              sin(atan({1 - f!r} * tan(radians({lat2})))) AS _su2,
+              cos(atan({1 - f!r} * tan(radians({lat2})))) AS _cu2,
+              radians({lon2} - {lon1}) AS _big_l, radians({lon2} - {lon1}) AS _lam, 1e9 AS _dl,
+              ({lat1} IS NULL OR {lon1} IS NULL OR {lat2} IS NULL OR {lon2} IS NULL
+               OR abs({lat1}) > 90 OR abs({lat2}) > 90) AS _bad
+            FROM ({source}))"""
+    ]
+
+    def terms(prev: str) -> str:
+        t1 = f"SELECT *, sin(_lam) AS _sl, cos(_lam) AS _cl FROM {prev}"
+        t2 = (f"SELECT *, sqrt((_cu2 * _sl) * (_cu2 * _sl) + (_cu1 * _su2 - _su1 * _cu2 * _cl) * (_cu1 * _su2 - _su1 * _cu2 * _cl)) AS _ss, "
+              f"_su1 * _su2 + _cu1 * _cu2 * _cl AS _cs FROM ({t1})")
+        t3 = f"SELECT *, atan2(_ss, _cs) AS _sig, CASE WHEN _ss = 0 THEN 0 ELSE _cu1 * _cu2 * _sl / _ss END AS _sa FROM ({t2})"
+        t4 = f"SELECT *, 1 - _sa * _sa AS _c2a FROM ({t3})"
+        return (f"SELECT *, CASE WHEN _c2a = 0 THEN 0 ELSE _cs - 2 * _su1 * _su2 / _c2a END AS _c2sm, "
+                f"{f / 16!r} * _c2a * (4 + {f!r} * (4 - 3 * _c2a)) AS _cc FROM ({t4})")
+
+    lam_next = (f"(_big_l + (1 - _cc) * {f!r} * _sa * (_sig + _cc * _ss * (_c2sm + _cc * _cs * (-1 + 2 * _c2sm * _c2sm))))")
+    helpers = "_sl, _cl, _ss, _cs, _sig, _sa, _c2a, _c2sm, _cc"
+    for i in range(1, steps + 1):
+        ctes.append(
+            f"s{i} AS MATERIALIZED (SELECT * EXCLUDE (_lam, _dl, {helpers}), {lam_next} AS _lam, "
+            f"abs({lam_next} - _lam) AS _dl FROM ({terms(f's{i - 1}')}))"
+        )
+    usq = f"(_c2a * {k!r})"
+    big_a = f"(1 + {usq} / 16384 * (4096 + {usq} * (-768 + {usq} * (320 - 175 * {usq}))))"
+    big_b = f"({usq} / 1024 * (256 + {usq} * (-128 + {usq} * (74 - 47 * {usq}))))"
+    d_sig = (f"({big_b} * _ss * (_c2sm + {big_b} / 4 * (_cs * (-1 + 2 * _c2sm * _c2sm) "
+             f"- {big_b} / 6 * _c2sm * (-3 + 4 * _ss * _ss) * (-3 + 4 * _c2sm * _c2sm))))")
+    final = (f"SELECT * EXCLUDE (_su1, _cu1, _su2, _cu2, _big_l, _lam, _dl, _bad, {helpers}), "
+             f"CASE WHEN _bad OR _dl > 1e-9 THEN NULL WHEN _ss = 0 THEN 0.0 "
+             f"ELSE {b!r} * {big_a} * (_sig - {d_sig}) / 1000 END AS distance_km FROM ({terms(f's{steps}')})")
+    return "WITH " + ",\n".join(ctes) + "\n" + final
+
+
+_DUCK_FIREARM_PAIRS = f"""SELECT r.dr_no, r.area, s.division, r.lat, r.lon, s.y, s.x,
+  TRY_CAST(split_part(split_part(r.date_occ, ' ', 1), '/', 3) AS INTEGER) AS year
+FROM ({LOCATED_FIREARM_INCIDENTS_DUCKDB}) r JOIN police_stations s ON s.prec = r.area"""
+
+FIREARM_INCIDENT_DISTANCES_DUCKDB = (
+    "SELECT dr_no, area, division, distance_km FROM ("
+    + _duck_geodesic(_DUCK_FIREARM_PAIRS, "lat", "lon", "y", "x") + ")"
+)
+
+STATION_DISTANCE_DUCKDB = (
+    "SELECT division, avg(distance_km) AS average_distance, count(distance_km) AS crime_total FROM ("
+    + _duck_geodesic(_DUCK_FIREARM_PAIRS, "lat", "lon", "y", "x") + ") GROUP BY division"
+)
+
+FIREARM_DISTANCE_BY_YEAR_DUCKDB = (
+    "SELECT division, year, avg(distance_km) AS average_distance, count(distance_km) AS crime_total FROM ("
+    + _duck_geodesic(_DUCK_FIREARM_PAIRS, "lat", "lon", "y", "x") + ") GROUP BY division, year"
+)
+
+STATION_DISTANCE_ALL_WEAPONS_DUCKDB = (
+    "SELECT division, weapon_class, avg(distance_km) AS average_distance, count(distance_km) AS crime_total FROM ("
+    + _duck_geodesic(
+        f"""SELECT s.division, CASE WHEN r.weapon_used_cd IS NULL THEN 'none'
+                  WHEN r.weapon_used_cd BETWEEN 100 AND 199 THEN 'firearm' ELSE 'other' END AS weapon_class,
+                  r.lat, r.lon, s.y, s.x
+            FROM {_DUCK_REPORTS} r JOIN police_stations s ON s.prec = r.area WHERE (r.lat <> 0 OR r.lon <> 0)""",
+        "lat", "lon", "y", "x",
+    )
+    + ") GROUP BY division, weapon_class"
+)
+
+STATION_PAIR_DISTANCES_DUCKDB = (
+    "SELECT fid_a, fid_b, division_a, division_b, distance_km FROM ("
+    + _duck_geodesic(
+        """SELECT a.fid AS fid_a, b.fid AS fid_b, a.division AS division_a, b.division AS division_b,
+                  a.y AS ya, a.x AS xa, b.y AS yb, b.x AS xb
+           FROM police_stations a JOIN police_stations b ON a.fid < b.fid""",
+        "ya", "xa", "yb", "xb",
+    )
+    + ")"
+)
+
+NEAREST_STATION_MISMATCH_DUCKDB = (
+    "WITH d AS ("
+    + _duck_geodesic(
+        f"""SELECT p.area, p.lat, p.lon, p.n, s.prec, s.y, s.x
+            FROM (SELECT area, lat, lon, count(*) AS n FROM {_DUCK_REPORTS}
+                  WHERE lat IS NOT NULL AND lon IS NOT NULL AND (lat <> 0 OR lon <> 0) AND lat BETWEEN -90 AND 90
+                    AND area IN (SELECT prec FROM police_stations)
+                  GROUP BY area, lat, lon) p, police_stations s""",
+        "lat", "lon", "y", "x",
+    )
+    + """),
+m AS (SELECT area, lat, lon, any_value(n) AS n, min(distance_km) AS best,
+             min(distance_km) FILTER (WHERE prec = area) AS best_own FROM d GROUP BY area, lat, lon)
+SELECT area, sum(n)::BIGINT AS located, sum(CASE WHEN best < best_own THEN n ELSE 0 END)::BIGINT AS mismatched,
+       sum(CASE WHEN best < best_own THEN n ELSE 0 END) / sum(n) AS share
+FROM m GROUP BY area"""
+)

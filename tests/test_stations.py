@@ -203,3 +203,20 @@ def test_no_python_in_distance_plans(spark, small_dir):
 def test_duckdb_pairs_sanity(odd_dir):
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
     assert len(duck_rows(odd_dir, stations.FIREARM_COUNTS_BY_DIVISION_DUCKDB)) > 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (stations.firearm_incident_distances_job, stations.FIREARM_INCIDENT_DISTANCES_DUCKDB),
+        (stations.station_distance_job, stations.STATION_DISTANCE_DUCKDB),
+        (stations.firearm_distance_by_year_job, stations.FIREARM_DISTANCE_BY_YEAR_DUCKDB),
+        (stations.station_distance_all_weapons_job, stations.STATION_DISTANCE_ALL_WEAPONS_DUCKDB),
+        (stations.station_pair_distances_job, stations.STATION_PAIR_DISTANCES_DUCKDB),
+        (stations.nearest_station_mismatch_job, stations.NEAREST_STATION_MISMATCH_DUCKDB),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_distance_jobs_match_duckdb_geodesic(spark, odd_dir, small_dir, job, sql):
+    for d in (odd_dir, small_dir):
+        assert_same_rows(job(spark, d), duck_rows(d, sql))

@@ -123,3 +123,21 @@ APPROX_HEAVY_MOCODES_EXACT_DUCKDB = f"""
 SELECT c AS mocode, count(*) AS reports FROM (SELECT unnest(codes) AS c FROM {_DUCK_SETS}) GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_DUCK_REPORTS})
 """
+
+MOCODE_COMPONENTS_DUCKDB = f"""
+WITH RECURSIVE
+c AS (SELECT rid, unnest(codes) AS code FROM {_DUCK_SETS}),
+links AS (
+  SELECT a.code AS src, b.code AS dst FROM c a JOIN c b ON a.rid = b.rid AND a.code < b.code
+  GROUP BY 1, 2 HAVING count(*) >= 5
+),
+edges AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+vertices AS (SELECT DISTINCT code FROM c),
+reach(code, root) AS (
+  SELECT code, code FROM vertices
+  UNION
+  SELECT e.dst, r.root FROM reach r JOIN edges e ON e.src = r.code
+),
+comp AS (SELECT code, min(root) AS component FROM reach GROUP BY code)
+SELECT code AS mocode, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -65,6 +65,11 @@ def test_components_match_union_find(spark, odd_dir):
         assert_same_rows(got, expected)
 
 
+def test_components_match_duckdb_closure(spark, odd_dir, small_dir):
+    for d in (odd_dir, small_dir):
+        assert_same_rows(mocodes.mocode_components_job(spark, d), duck_rows(d, mocodes.MOCODE_COMPONENTS_DUCKDB))
+
+
 def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([("d", "e"), ("c", "d"), ("b", "c"), ("a", "b"), ("x", "y")], "src string, dst string")
     vertices = spark.createDataFrame([(v,) for v in "abcdexyz"], "id string")

@@ -105,8 +105,9 @@ def firearm_distance_by_year(reports: DataFrame, stations: DataFrame) -> DataFra
 def station_pair_distances(stations: DataFrame) -> DataFrame:
     """Distance between every two stations (``fid_a < fid_b``).
 
-    Stations are a fixed lookup; the pairs come from an inequality join of that lookup
-    with itself, bounded by the square of its size.
+    Every pair is the result asked for, so the pairs come from an inequality join of the
+    station lookup with itself (one side broadcast once its size is proven), bounded by
+    the square of the number of stations.
     """
     a = stations.select(
         F.col("fid").alias("fid_a"), F.col("division").alias("division_a"), F.col("y").alias("ya"), F.col("x").alias("xa")
@@ -114,7 +115,7 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
     b = stations.select(
         F.col("fid").alias("fid_b"), F.col("division").alias("division_b"), F.col("y").alias("yb"), F.col("x").alias("xb")
     )
-    return a.join(F.broadcast(b), F.col("fid_a") < F.col("fid_b")).select(
+    return join(a, b, F.col("fid_a") < F.col("fid_b")).select(
         "fid_a", "fid_b", "division_a", "division_b", geodesic_km("ya", "xa", "yb", "xb").alias("distance_km")
     )
 

@@ -94,12 +94,13 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: i
             raise ValueError(f"{target} is not a current-state table")
         buckets = int(layout[0].split("=", 1)[1])
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_per_report(conform_reports(batch)).withColumn("bucket", _bucket(buckets))
+    rows = conform_reports(batch)
+    incoming = latest_per_report(rows).withColumn("bucket", _bucket(buckets))
     if not exists:
         merged = incoming
     else:
         current = spark.read.parquet(target)
-        touched = incoming.select("bucket").distinct()
+        touched = rows.select(_bucket(buckets).alias("bucket")).distinct()
         kept = current.join(touched, "bucket", "left_semi").select(*REPORT_NAMES)
         merged = latest_per_report(kept.unionByName(incoming.select(*REPORT_NAMES))).withColumn(
             "bucket", _bucket(buckets)

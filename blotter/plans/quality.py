@@ -236,3 +236,16 @@ SELECT dr_no, table_name, reasons FROM (
         UNION ALL SELECT 'incidents_2020s', * FROM incidents_2020s))
 WHERE len(reasons) > 0
 """
+
+# The pick of latest_per_report: latest filing date (unreadable dates earliest), then the
+# largest row, column by column, with NULL below every value.
+LATEST_REPORT_STATE_DUCKDB = f"""
+SELECT {_DUCK_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY dr_no
+    ORDER BY coalesce({_duck_day('date_rptd')}, DATE '0001-01-01') DESC,
+             {', '.join(f'{c} DESC NULLS LAST' for c in REPORT_NAMES[1:])}
+  ) AS pick
+  FROM {_DUCK_REPORTS}
+) WHERE pick = 1
+"""

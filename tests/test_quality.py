@@ -28,6 +28,11 @@ def test_latest_state_keeps_latest_filing(spark, odd_dir):
     assert set(state.collect()) <= set(load_reports(spark, odd_dir).collect())
 
 
+def test_latest_state_matches_duckdb_pick(spark, odd_dir, small_dir):
+    for d in (odd_dir, small_dir):
+        assert_same_rows(quality.latest_report_state(spark, d), duck_rows(d, quality.LATEST_REPORT_STATE_DUCKDB))
+
+
 def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
     a = load_table(spark, odd_dir, "incidents_2010s")
     b = load_table(spark, odd_dir, "incidents_2020s")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.sources.csv_lines import classify_lines, number_lines, records_of, rejects_of, split_lines
+from blotter.streaming.reports import DRAIN
 
 # Columns the ingest keeps from each record.
 INGEST_COLUMNS = [
@@ -30,7 +31,9 @@ def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return split_lines(spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(landing))
 
 
-def start_csv_ingest(lines: DataFrame, target: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def start_csv_ingest(
+    lines: DataFrame, target: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Convert each batch of landed files: records to ``target``, rejects to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +45,7 @@ def start_csv_ingest(lines: DataFrame, target: str, quarantine: str, checkpoint:
     return (
         lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 

@@ -152,3 +152,20 @@ def test_hotspots_cover_every_located_report(spark, small_dir):
 def test_distinct_locations_zero_when_none(spark, rsd):
     df = spark.createDataFrame([(1, 0.0, 0.0), (1, None, 5.0)], "area int, lat double, lon double")
     assert approximate.approx_distinct_locations_by_area(df, rsd).first().distinct_locations == 0.0
+
+
+def test_hotspot_sizes_are_nearest_centre_counts(spark, small_dir):
+    spots = models.hotspot_clusters_job(spark, small_dir).collect()
+    points = (
+        load_reports(spark, small_dir)
+        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("lat") != 0) & (F.col("lon") != 0))
+        .groupBy("lat", "lon").count().collect()
+    )
+    ref = sum(p.lat * p["count"] for p in points) / sum(p["count"] for p in points)
+    kx = models.KM_PER_DEG_LON * math.cos(math.radians(ref))
+    ky = models.KM_PER_DEG_LAT
+    sizes = {s.hotspot: 0 for s in spots}
+    for p in points:
+        nearest = min(spots, key=lambda s: ((p.lon - s.center_lon) * kx) ** 2 + ((p.lat - s.center_lat) * ky) ** 2)
+        sizes[nearest.hotspot] += p["count"]
+    assert sizes == {s.hotspot: s.reports for s in spots}

@@ -1,6 +1,6 @@
 """Run one job over a tables folder and write its result as Parquet.
 
-    spark-submit --py-files blotter.zip -m blotter <job> <tables_dir> <output_dir> [--mode overwrite]
+    spark-submit --py-files blotter.zip blotter/__main__.py <job> <tables_dir> <output_dir> [--mode overwrite]
     python -m blotter --list
 
 The session comes from ``spark-submit`` (or the local defaults); a session created here

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,3 +62,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Cuts the lineage: later steps, and retries after a lost executor, read the files
+    instead of computing ``df`` again.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from blotter.sources.tables import load_table
 
 LENGTH = 200
-GRAM = 48
+GRAM = 32
 #: Text that one transform is built on, unless a single group of pieces is larger.
 BLOCK_BYTES = 1_000_000
 _HASHED_AT_ONCE = 1_000_000
@@ -101,7 +101,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     for i in range(size):  # 258 symbols: seven of them fit into 64 bits
         keys = keys * np.uint64(258) + padded[i : i + n]
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         ranks = np.empty(n, np.uint64)
         ranks[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]]).astype(np.uint64) + np.uint64(1)
@@ -200,9 +200,9 @@ def _block_repeats(batches: Iterator[pa.RecordBatch], length: int, block_bytes:
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the ``ranges`` of repeated string starts of each text that has some.
+    """``row_hash``, its ``of_doc`` and the ``ranges`` of repeated string starts of each text that has some.
 
-    ``docs`` has ``doc_id``, ``text`` and ``text_hash``.
+    ``docs`` has ``doc_id``, ``text`` and ``row_hash``, a hash of both.
     """
 
     @F.arrow_udf("array<struct<hash: bigint, first: int, last: int, uses: int>>")
@@ -224,21 +224,21 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, blo
         rows = pa.StructArray.from_arrays([a.cast(k) for a, k in zip(arrays, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["hash", "first", "last", "uses"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
-    every = docs.select("doc_id", "text_hash", F.inline(found(F.col("text"))))
+    every = docs.select("row_hash", F.inline(found(F.col("text"))))
     shared = every.groupBy("hash").agg(F.sum("uses").alias("uses")).where("uses > 1").select("hash")
     candidates = (
-        every.join(shared, "hash")
-        .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
-        .agg(F.collect_set(F.struct("hash", "first", "last")).alias("stretches"))
+        every.join(shared, "hash").groupBy("row_hash").agg(F.collect_set(F.struct("hash", "first", "last")).alias("stretches"))
     )
-    same = docs["doc_id"].eqNullSafe(candidates["of_doc"]) & (docs["text_hash"] == candidates["of_text"])
+    # ``doc_id`` goes along so that this join and the caller's can share one shuffle of the texts.
     pieces = (
-        docs.join(candidates, same)
-        .select("doc_id", "text_hash", F.col("text").cast("binary").alias("bytes"), F.inline("stretches"))
+        docs.join(candidates, "row_hash")
+        .select("doc_id", "row_hash", F.col("text").cast("binary").alias("bytes"), F.inline("stretches"))
         .withColumn("piece", F.substring("bytes", F.col("first") + 1, F.col("last") - F.col("first") + length))
         .withColumn("piece_hash", F.xxhash64("piece"))
     )
-    counted = pieces.groupBy("hash", "piece_hash").agg(F.first("piece").alias("piece"), F.count("*").alias("copies"))
+    counted = pieces.groupBy("hash", "piece_hash").agg(
+        F.first("piece").alias("piece"), F.count("*").alias("copies"), F.min("doc_id").alias("first_doc")
+    )
     repeats = (
         counted.repartition("hash")
         .sortWithinPartitions("hash")
@@ -250,11 +250,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, blo
     )
     starts = F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), (r["last"] + F.col("first")).alias("last")))
     return (
-        pieces.select("doc_id", "text_hash", "hash", "piece_hash", "first")
-        .distinct()
+        pieces.select("doc_id", "row_hash", "hash", "piece_hash", "first")
         .join(repeats, ["hash", "piece_hash"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list(starts)).alias("ranges"))
+        .groupBy("row_hash")
+        .agg(F.flatten(F.collect_list(starts)).alias("ranges"), F.min("doc_id").alias("of_doc"))
     )
 
 
@@ -263,9 +262,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, bloc
 
     What is left may start or end inside a character, so it is binary.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
     found = repeated_ranges(texts, length, gram, block_bytes)
-    found = found.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "ranges")
 
     @F.arrow_udf("struct<kept: binary, removed: array<struct<start: int, end: int>>>")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -283,8 +281,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, bloc
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept", "removed"])
 
-    same = texts["doc_id"].eqNullSafe(found["of_doc"]) & (texts["text_hash"] == found["of_text"])
-    joined = texts.join(found, same, "left").withColumn("cut", cut(F.col("text"), F.col("ranges")))
+    # Documents whose hashes collide keep apart by their ids.
+    own = F.when(F.col("doc_id").eqNullSafe(F.col("of_doc")), F.col("ranges"))
+    joined = texts.join(found, "row_hash", "left").withColumn("cut", cut(F.col("text"), own))
     return joined.select("doc_id", "text", F.col("cut.kept").alias("kept_bytes"), F.col("cut.removed").alias("removed"))
 
 

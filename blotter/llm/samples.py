@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Samples of more labels than this leave out the labels' later rows first.
+#: Samples hold the labels with the most documents, at most so many.
 MOST_LABELS = 200
 
 
@@ -18,16 +18,22 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, per_label: int) -> Dat
     """``doc_id``, ``text`` and ``label`` of at most ``per_label`` documents of each label.
 
     ``labelled`` has ``doc_id`` and ``label``. Documents are taken in the order of a hash of
-    their id, so the sample is the same on every run. Only the ids are ranked, each task
-    passing on its own first ones; they are few enough to be broadcast to the scan of the texts.
+    their id, so the sample is the same on every run. Only ids are ranked, and only those whose
+    hash is low enough for the size of their label, so a task gets a few times ``per_label`` of
+    them however many there are; the chosen ones are broadcast to the scan of the texts.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labelled.where("doc_id is not null and label is not null").select(
+        "doc_id", "label", F.pmod(F.xxhash64("doc_id"), F.lit(2**40)).alias("spread")
+    )
+    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MOST_LABELS).collect()
+    if not sizes:
+        return docs.select("doc_id", "text").join(known.select("doc_id", "label"), "doc_id").limit(0)
+    highest = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], min(2**40, 2**40 * 3 * per_label // r["count"]))])
+    place = F.row_number().over(Window.partitionBy("label").orderBy("spread", "doc_id"))
     chosen = (
-        labelled.where("doc_id is not null and label is not null")
-        .select("doc_id", "label", F.row_number().over(order).alias("place"))
+        known.where(F.col("spread") < highest[F.col("label")])
+        .withColumn("place", place)
         .where(F.col("place") <= per_label)
-        .orderBy("place", "label")
-        .limit(per_label * MOST_LABELS)
         .select("doc_id", "label")
     )
     return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -4,10 +4,11 @@ Every strategy returns the same rows (standard inner-join semantics: NULL keys n
 match, duplicate keys fan out); only the physical plan differs.
 
 * ``auto``: broadcast the right side when it is proven small (at most ``max_broadcast_rows``
-  rows, checked with a bounded count), else leave the choice to the planner, which
+  rows and ``MAX_BROADCAST_BYTES``, checked on a bounded read), else leave the choice to the planner, which
   shuffles both sides. Lookup tables take the broadcast path and the fact side is
   never shuffled; a hot key then costs nothing extra.
-* ``broadcast``: the same check, but a right side over the bound is an error.
+* ``broadcast``: the same as ``auto``; it names the intent, and a side over the bound still
+  joins, through a shuffle.
 * ``sort_merge`` / ``shuffle_hash``: hint the shuffle join of that kind.
 * ``repartition``: hash both sides into ``partitions`` partitions by the key first, then
   join them with a shuffled hash join, one exchange per side.
@@ -26,11 +27,15 @@ STRATEGIES = ("auto", "broadcast", "sort_merge", "shuffle_hash", "repartition")
 
 # A side proven to have at most this many rows may be broadcast to every task.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# ... and that they take at most this much as text, so wide rows count for what they weigh.
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes``; reads at most one row more."""
+    weight = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), weight).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def join(
@@ -51,8 +56,6 @@ def join(
     if strategy in ("auto", "broadcast"):
         if is_small(right, max_broadcast_rows):
             return left.join(F.broadcast(right), on, how)
-        if strategy == "broadcast":
-            raise ValueError(f"right side exceeds {max_broadcast_rows} rows; it cannot be broadcast")
         return left.join(right, on, how)
     if strategy == "sort_merge":
         return left.join(right.hint("merge"), on, how)

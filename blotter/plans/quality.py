@@ -87,11 +87,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: i
     ``buckets`` defaults to the session's shuffle partition count when the table is first
     written; later upserts keep the table's existing bucket count.
     """
-    exists = path_exists(spark, target)
+    layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")] if path_exists(spark, target) else []
+    if len(layout) > 1:
+        raise ValueError(f"{target} is not a current-state table")
+    # An empty first batch, or a stop during the first write, leaves a folder without rows.
+    exists = bool(layout)
     if exists:
-        layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")]
-        if len(layout) != 1:
-            raise ValueError(f"{target} is not a current-state table")
         buckets = int(layout[0].split("=", 1)[1])
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = conform_reports(batch)

@@ -26,9 +26,13 @@ INGEST_COLUMNS = [
 ]
 
 
-def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of the files landing in ``landing``, with their file and split (fixed text schema)."""
-    return split_lines(spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(landing))
+def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of the files landing in ``landing``, with their file and split (fixed text schema).
+
+    A batch takes all files that have landed, unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.format("text")
+    return split_lines((reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(landing))
 
 
 def start_csv_ingest(

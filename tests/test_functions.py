@@ -9,7 +9,7 @@ from blotter.functions.dates import calendar_date, month_of, occurrence_timestam
 from blotter.functions.geo import has_location, usable_location
 from blotter.functions.labels import age_band, day_part, descent_label, is_firearm, weapon_class
 from blotter.functions.text import collapse_spaces, first_integer, parse_currency, snake_case
-from blotter.operators.joins import join
+from blotter.operators.joins import is_small, join
 from blotter.plans import income, stations
 
 
@@ -85,11 +85,11 @@ def test_join_semantics_under_every_strategy(spark, strategy):
     assert got == [(1, "A"), (2, "B1"), (2, "B2")]
 
 
-def test_broadcast_refuses_an_unproven_side(spark):
+def test_broadcast_falls_back_to_a_shuffle_over_its_bounds(spark):
     small = spark.range(5).withColumnRenamed("id", "k")
-    with pytest.raises(ValueError):
-        join(small, small, "k", strategy="broadcast", max_broadcast_rows=3)
-    assert join(small, small, "k", strategy="auto", max_broadcast_rows=3).count() == 5
+    for strategy in ("auto", "broadcast"):
+        assert join(small, small, "k", strategy=strategy, max_broadcast_rows=3).count() == 5
+    assert is_small(small, 5) and not is_small(small, 4) and not is_small(small, 5, max_bytes=10)
 
 
 def test_income_bands_and_coordinates(spark):

@@ -169,3 +169,10 @@ def test_hotspot_sizes_are_nearest_centre_counts(spark, small_dir):
         nearest = min(spots, key=lambda s: ((p.lon - s.center_lon) * kx) ** 2 + ((p.lat - s.center_lat) * ky) ** 2)
         sizes[nearest.hotspot] += p["count"]
     assert sizes == {s.hotspot: s.reports for s in spots}
+
+
+def test_a_long_chain_is_one_component(spark):
+    n = 300
+    edges = spark.range(n - 1).selectExpr("id AS src", "id + 1 AS dst")
+    labels = connected_components(edges, spark.range(n + 1)).collect()
+    assert {r.id: r.label for r in labels} == {i: 0 if i < n else n for i in range(n + 1)}

@@ -32,8 +32,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: A character outside these ranges may be newer than one of the Unicode tables in use, so
 #: texts that hold one are normalised and split by the ``tokenizers`` library itself.
 OUTSIDE_SETTLED_UNICODE = regex.compile(r"[^\x00-\u0557\u2010-\u2027\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
-#: Encoded pieces that one Python worker keeps; the memory they take stays under 100 MB.
-CACHED_PIECES = 400_000
+#: Encoded pieces that one Python worker keeps; they take about 300 MB when full.
+CACHED_PIECES = 1_500_000
 LONGEST_CACHED = 64
 
 

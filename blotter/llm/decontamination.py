@@ -86,6 +86,8 @@ class ItemIndex:
                 print_ = int(_fingerprints(_bit_sums(hashes)[-1:])[0])
                 self.by_length[len(words)].append((item_id, print_, Counter(hashes.tolist())))
         self.run = short
+        #: Shingles that a text shares at least with any item it contains.
+        self.fewest = min((similarity * max(1, n - size + 1) for n in self.by_length), default=1)
         for length, entries in self.by_length.items():
             tables = [defaultdict(list) for _ in range(blocks)]
             for i, (_, print_, _) in enumerate(entries):
@@ -94,6 +96,11 @@ class ItemIndex:
             self.tables[length] = tables
         every = {h for entries in self.by_length.values() for _, _, counts in entries for h in counts}
         self.shingles = np.sort(np.fromiter(every, np.uint64, len(every)))
+        #: The shingles of the items of one length.
+        self.of_length = {
+            n: np.array(sorted({h for _, _, counts in entries for h in counts}), np.uint64)
+            for n, entries in self.by_length.items()
+        }
 
     def _parts(self, print_: int) -> list[int]:
         return [print_ >> (i * self.width) & (1 << self.width) - 1 for i in range(self.blocks)]
@@ -122,18 +129,25 @@ class ItemIndex:
         """The best window of every item that the text contains."""
         words = words_of(text)
         known = np.fromiter(map(self.known.__contains__, words), bool, len(words))
-        # No shingle of an item fits where fewer than a shingle's words in a row are known.
+        # A shingle of an item needs as many known words in a row; too few such places end the search.
         ends = np.cumsum(np.r_[0, known])
-        if len(words) < self.run or not (ends[self.run :] - ends[: -self.run] == self.run).any():
+        if len(words) < self.run or (ends[self.run :] - ends[: -self.run] == self.run).sum() < self.fewest:
             return []
         best: dict[int, dict] = {}
-        shared, of = None, None
+        hits, of = None, None
         for length, count, hashes in self._windows(words):
             if hashes is not of:
                 at = np.searchsorted(self.shingles, hashes).clip(max=len(self.shingles) - 1)
-                shared, of = np.cumsum(np.r_[0, self.shingles[at] == hashes]), hashes
-            if not shared[-1]:
+                hits, of = np.flatnonzero(self.shingles[at] == hashes), hashes
+            if len(hits) < self.similarity * count:
                 continue
+            own = self.of_length[length]
+            same = own[np.searchsorted(own, hashes[hits]).clip(max=len(own) - 1)] == hashes[hits]
+            if same.sum() < self.similarity * count:
+                continue
+            shared = np.zeros(len(hashes) + 1, np.int64)
+            shared[hits + 1] = same
+            shared = np.cumsum(shared)
             windows = np.flatnonzero(shared[count:] - shared[:-count] >= self.similarity * count)
             if not len(windows):
                 continue

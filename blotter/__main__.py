@@ -21,6 +21,7 @@ from blotter.plans import (
     day_parts,
     delays,
     demographics,
+    enriched,
     exports,
     income,
     mocodes,
@@ -33,6 +34,11 @@ from blotter.plans import (
 from blotter.streaming import reports as report_streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "reports_enriched": enriched.reports_enriched_job,
+    "report_status_history": quality.report_status_history_job,
+    "monthly_area_forecast": trends.monthly_area_forecast_job,
+    "hotspots_from_stations": models.hotspots_from_stations_job,
+    "firearm_held_out_scores": models.firearm_held_out_scores_job,
     "peak_months": peaks.peak_months_job,
     "peak_months_sql": peaks.peak_months_sql_job,
     "month_rank_in_year": peaks.month_rank_in_year_job,

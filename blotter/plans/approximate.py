@@ -29,15 +29,22 @@ def stratified_report_sample(
 ) -> DataFrame:
     """A random sample of the reports of every area, each area sampled on its own.
 
-    Every row is kept independently with its area's fraction: ``fraction`` for all areas,
-    or the per-area ``fractions`` given (then through Spark's stratified ``sampleBy``;
-    areas not listed are left out). The generator is seeded per partition, so a rerun or a
-    retried task keeps the same rows, and no area is ever gathered into one task. With one
-    fraction for all areas no pass is spent listing the areas first.
+    Every row draws a number in [0, 1) and is kept when it lies below ``fraction``. An area
+    too small for that to keep any row gives the row with its lowest draw instead, so every
+    area is represented. Only one number per area is gathered; no area's rows are shuffled. Per-area ``fractions`` go to Spark's ``sampleBy`` as they are
+    (areas not listed are left out).
     """
     if fractions is not None:
         return reports.sampleBy("area", fractions, seed)
-    return reports.where(F.rand(seed) < fraction)
+    drawn = reports.withColumn("_draw", F.rand(seed))
+    lowest = drawn.groupBy(F.coalesce(F.col("area"), F.lit(-1)).alias("_area")).agg(F.min("_draw").alias("_lowest"))
+    chosen = (F.col("_draw") < fraction) | (F.col("_draw") == F.col("_lowest"))
+    return (
+        drawn.withColumn("_area", F.coalesce(F.col("area"), F.lit(-1)))
+        .join(F.broadcast(lowest), "_area")
+        .where(chosen)
+        .select(*reports.columns)
+    )
 
 
 def approx_distinct_locations_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:

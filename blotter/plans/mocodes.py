@@ -54,17 +54,22 @@ def mocode_pairs(reports: DataFrame) -> DataFrame:
     return code_pairs(reports).groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("reports"))
 
 
-def approx_heavy_mocodes(reports: DataFrame, share: float = 0.01) -> DataFrame:
-    """Codes used by at least ``share`` of all reports, with how many reports use each.
+def approx_heavy_mocodes(reports: DataFrame, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Codes used by at least ``share`` of all reports, with about how many reports use each.
 
-    Counting runs as a partial aggregate per task: memory is bounded by the vocabulary
-    of codes. The report total comes from a scalar subquery over the same input.
+    A frequent-items sketch follows at most ``tracked`` codes per task and merges across
+    tasks, so memory stays fixed however many different codes occur. Its counts are exact
+    while no more codes than that occur; beyond it they are at most a few uses per
+    ``tracked`` too high, never too low, so no frequent code is missed.
     """
     total = reports.select(F.count(F.lit(1))).scalar()
-    holders = (
-        code_sets(reports).select(F.explode("codes").alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("reports"))
+    uses = code_sets(reports).select(F.explode("codes").alias("mocode"))
+    top = uses.agg(F.expr(f"approx_top_k(mocode, {tracked // 10}, {tracked})").alias("top"))
+    return (
+        top.select(F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("mocode"), F.col("t.count").alias("reports"))
+        .where(F.col("reports") >= F.lit(share) * total)
     )
-    return holders.where(F.col("reports") >= F.lit(share) * total)
 
 
 def mocode_components(reports: DataFrame, min_reports: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml import Pipeline
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import usable_location
 from blotter.functions.labels import age_band, is_firearm, weapon_class
 from blotter.schemas import ARREST_STATUSES
-from blotter.sources.tables import load_reports
+from blotter.sources.tables import load_reports, load_table
+from blotter.workspace import saved
 
 # Kilometres per degree of latitude, and of longitude at the equator (WGS-84, rounded).
 KM_PER_DEG_LAT = 110.574
@@ -110,6 +112,64 @@ def firearm_risk_model(reports: DataFrame, held_out: float = 0.2) -> DataFrame:
     )
 
 
+def firearm_held_out_scores(reports: DataFrame, fold: int = 5) -> DataFrame:
+    """Learn the chance of a firearm and score the reports kept out of learning.
+
+    Held out are the reports whose number is divisible by ``fold``. Output: ``dr_no``,
+    ``firearm`` and ``score``, one row per held-out row. The area under the ROC curve over
+    these rows is logged.
+    """
+    data = firearm_features(reports).withColumn("held_out", F.coalesce(F.col("dr_no") % fold == 0, F.lit(False)))
+    pipeline = _classifier(["area_c", "hour_c", "premis_c", "crm_c"], "label", "score")
+    model = pipeline.fit(data.where(~F.col("held_out")))
+    scored = model.transform(data.where("held_out")).select(
+        "dr_no", "held_out", "label", vector_to_array("score_vec")[1].alias("firearm_probability")
+    )
+    scored = saved(scored, "firearm-scores")
+    logging.getLogger(__name__).info("held-out AUC of the firearm model: %.3f", firearm_model_auc(scored))
+    return scored.select("dr_no", (F.col("label") == 1).alias("firearm"), F.col("firearm_probability").alias("score"))
+
+
+def hotspots_from_centres(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Hotspots of located reports, grown from the stations as first centres.
+
+    Each distinct coordinate goes to the centre nearest in degrees (ties to the lower
+    ``fid``) and each centre moves to the mean of its reports, until no coordinate changes
+    its hotspot; a hotspot without reports stays where it is. A round gathers one row per
+    hotspot. Output: ``hotspot``, ``lat``, ``lon`` and ``reports``.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ((F.col("lat") != 0) | (F.col("lon") != 0))
+    points = saved(reports.where(located).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")), "hotspot-points")
+    first = stations.select("fid", F.col("y").alias("lat"), F.col("x").alias("lon")).orderBy("fid").collect()
+    centres = {r["fid"]: (r["lat"], r["lon"], 0) for r in first}
+
+    def nearest(centres: dict) -> Column:
+        listed = ", ".join(f"struct({lat!r}D AS a, {lon!r}D AS o, {fid} AS fid)" for fid, (lat, lon, _) in centres.items())
+        return F.expr(f"array_min(transform(array({listed}), c -> struct(pow(lat - c.a, 2) + pow(lon - c.o, 2), c.fid))).fid")
+
+    before, moved = F.lit(None), bool(centres)
+    while moved:
+        now = nearest(centres)
+        rows = (
+            points.select("lat", "lon", "n", now.alias("hotspot"), (~now.eqNullSafe(before)).alias("moved"))
+            .groupBy("hotspot")
+            .agg(
+                (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
+                (F.sum(F.col("lon") * F.col("n")) / F.sum("n")).alias("lon"),
+                F.sum("n").alias("n"),
+                F.max("moved").alias("moved"),
+            )
+            .collect()
+        )
+        moved = any(r["moved"] for r in rows)
+        centres = {fid: (lat, lon, 0) for fid, (lat, lon, _) in centres.items()}
+        centres |= {r["hotspot"]: (r["lat"], r["lon"], r["n"]) for r in rows}
+        before = now
+    return reports.sparkSession.createDataFrame(
+        [(fid, *c) for fid, c in centres.items()], "hotspot int, lat double, lon double, reports bigint"
+    )
+
+
 def arrest_features(reports: DataFrame) -> DataFrame:
     """Report attributes used to predict an arrest, and whether the case is still open (IC)."""
     return reports.select(
@@ -161,6 +221,16 @@ def hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspot_clusters(load_reports(spark, tables_dir))
 
 
+def hotspots_from_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incident hotspot per police station."""
+    return hotspots_from_centres(load_reports(spark, tables_dir), load_table(spark, tables_dir, "police_stations"))
+
+
+def firearm_held_out_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firearm chance of the held-out reports."""
+    return firearm_held_out_scores(load_reports(spark, tables_dir))
+
+
 def firearm_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firearm chance of every report."""
     return firearm_risk_model(load_reports(spark, tables_dir))

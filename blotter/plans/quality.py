@@ -250,3 +250,47 @@ SELECT {_DUCK_COLS} FROM (
   FROM {_DUCK_REPORTS}
 ) WHERE pick = 1
 """
+
+
+def report_status_history(reports: DataFrame) -> DataFrame:
+    """The periods for which each report number held a status, by filing date.
+
+    Filings of one date count as one, with the alphabetically first status. A period ends
+    where a filing with another status starts the next; the last one stays open (NULL).
+    Filings are first reduced to one per report number and date, so a number repeated on
+    many rows brings at most one row per calendar date to the ordering.
+    """
+    filings = (
+        reports.select("dr_no", calendar_date("date_rptd").alias("valid_from"), "status")
+        .where(F.col("valid_from").isNotNull())
+        .groupBy("dr_no", "valid_from")
+        .agg(F.min("status").alias("status"))
+    )
+    in_order = Window.partitionBy("dr_no").orderBy("valid_from")
+    starts = (F.row_number().over(in_order) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(in_order))
+    return (
+        filings.withColumn("_starts", starts)
+        .where("_starts")
+        .select("dr_no", "status", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+    )
+
+
+def report_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status periods of every report number."""
+    return report_status_history(load_reports(spark, tables_dir))
+
+
+# Reference statement for DuckDB: status periods per report number.
+REPORT_STATUS_HISTORY_DUCKDB = """
+WITH filings AS (
+  SELECT dr_no, CAST(try_strptime(split_part(date_rptd, ' ', 1), '%m/%d/%Y') AS DATE) AS filed, min(status) AS status
+  FROM (SELECT * FROM incidents_2010s UNION ALL SELECT * FROM incidents_2020s)
+  WHERE regexp_full_match(split_part(date_rptd, ' ', 1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+  GROUP BY 1, 2 HAVING filed IS NOT NULL
+), marked AS (
+  SELECT *, lag(status) OVER w IS DISTINCT FROM status OR row_number() OVER w = 1 AS starts
+  FROM filings WINDOW w AS (PARTITION BY dr_no ORDER BY filed)
+)
+SELECT dr_no, status, filed AS valid_from, lead(filed) OVER (PARTITION BY dr_no ORDER BY filed) AS valid_to
+FROM marked WHERE starts
+"""

@@ -226,3 +226,53 @@ SELECT area, TRY_CAST(split_part(split_part(date_rptd, ' ', 1), '/', 3) AS INTEG
        count(*) FILTER (WHERE status IN ('AA', 'JA')) / count(*) AS arrest_share
 FROM {_DUCK_REPORTS} GROUP BY 1, 2
 """
+
+
+def monthly_area_forecast(reports: DataFrame, year: int = 2024, history: int = 3) -> DataFrame:
+    """Reports expected per area and month of ``year``, next to those that came.
+
+    A month counts reports that occurred in it and were filed in the same year, so older
+    years do not gain from late filings. The forecast is the mean of two averages over the
+    ``history`` years before: the area's same month and the area's month of any name. The
+    second steadies areas with few reports. Later rows change no forecast.
+    """
+    occurred, filed = calendar_date("date_occ"), calendar_date("date_rptd")
+    figures = (
+        reports.select("area", F.year(occurred).alias("y"), F.month(occurred).alias("m"), F.year(filed).alias("f"))
+        .where("y = f AND y <= " + str(int(year)))
+        .groupBy("area", "y", "m")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    recent = F.col("y").between(year - history, year - 1)
+
+    def total(which):
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    months = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("month"),
+                total((F.col("y") == year) & (F.col("m") == m)).alias("actual"),
+                total(recent & (F.col("m") == m)).alias("same_month"),
+            )
+            for m in range(1, 13)
+        ]
+    )
+    per_area = figures.groupBy("area").agg(
+        total(F.col("y") < year).alias("past"), total(recent).alias("any_month"), months.alias("months")
+    )
+    return (
+        per_area.where("past > 0")
+        .select("area", "any_month", F.inline("months"))
+        .select(
+            "area",
+            "month",
+            "actual",
+            ((F.col("same_month") / history + F.col("any_month") / (12 * history)) / 2).alias("forecast"),
+        )
+    )
+
+
+def monthly_area_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and actual monthly reports per area."""
+    return monthly_area_forecast(load_reports(spark, tables_dir))

@@ -16,14 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.schemas import REPORT_NAMES
 from blotter.sources.csv_lines import classify_lines, number_lines, records_of, rejects_of, split_lines
 from blotter.streaming.reports import DRAIN
 
-# Columns the ingest keeps from each record.
-INGEST_COLUMNS = [
-    "source_file", "line_no", "dr_no", "date_occ", "time_occ", "area",
-    "premis_desc", "weapon_used_cd", "vict_descent", "lat", "lon",
-]
+# Columns of every ingested record.
+INGEST_COLUMNS = ["source_file", "line_no", *REPORT_NAMES]
 
 
 def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:

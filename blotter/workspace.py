@@ -52,6 +52,13 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly inside ``path`` (no hidden or marker files)."""
+    fs, hpath = _filesystem(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` on the same file system; a folder moves as one unit."""
     fs, hsrc = _filesystem(spark, src)

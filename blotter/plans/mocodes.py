@@ -27,13 +27,15 @@ def code_sets(reports: DataFrame) -> DataFrame:
 
 
 def mocode_frequency(reports: DataFrame) -> DataFrame:
-    """Per code: every use (``uses``) and reports holding it at least once (``reports``)."""
-    tokens = reports.select(code_tokens("mocodes").alias("t")).select(F.explode("t").alias("mocode"))
-    uses = tokens.groupBy("mocode").agg(F.count(F.lit(1)).alias("uses"))
-    holders = (
-        code_sets(reports).select(F.explode("codes").alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("reports"))
-    )
-    return uses.join(holders, "mocode")
+    """Per code: every use (``uses``) and reports holding it at least once (``reports``).
+
+    With a report's codes in order, a code that differs from the one before it is its first
+    use there, so one pass counts both.
+    """
+    ordered = reports.select(F.array_sort(code_tokens("mocodes")).alias("codes"))
+    uses = ordered.select("codes", F.posexplode("codes").alias("i", "mocode"))
+    first = (F.col("i") == 0) | (F.col("mocode") != F.get("codes", F.col("i") - 1))
+    return uses.groupBy("mocode").agg(F.count(F.lit(1)).alias("uses"), F.count_if(first).alias("reports"))
 
 
 def code_pairs(reports: DataFrame) -> DataFrame:

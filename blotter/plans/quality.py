@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_date, valid_time_of_day
+from blotter.operators.joins import join
 from blotter.schemas import REPORT_NAMES, REPORT_TABLES
 from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table
 from blotter.workspace import list_folders, path_exists, run_folder
@@ -34,19 +35,22 @@ def incidents_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_reports(reports_by_table: DataFrame) -> DataFrame:
     """Report numbers on two or more rows: rows, distinct versions and tables seen in.
 
-    The first aggregate collapses exact repeats (all 28 columns equal, NULL equal to
+    Repeated numbers are found from the number column alone, so only their rows are compared
+    in full. The next aggregate collapses exact repeats (all 28 columns equal, NULL equal to
     NULL) and notes each version's tables as bits; the second counts per report number.
     Both aggregate partially before their shuffle, so a report number repeated on a huge
     number of rows still reaches the final stage as one partial row per task.
     """
     table_bits = F.when(F.col("table_name") == list(REPORT_TABLES)[0], 1).otherwise(2)
-    versions = reports_by_table.groupBy(*REPORT_NAMES).agg(
+    numbers = reports_by_table.groupBy(F.col("dr_no").alias("_repeated")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = numbers.where(F.col("n") >= 2).select("_repeated")
+    candidates = join(reports_by_table, repeated, F.col("dr_no").eqNullSafe(F.col("_repeated")), how="left_semi")
+    versions = candidates.groupBy(*REPORT_NAMES).agg(
         F.count(F.lit(1)).alias("rows"), F.bit_or(table_bits).alias("bits")
     )
     return (
         versions.groupBy("dr_no")
         .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"), F.bit_or("bits").alias("bits"))
-        .where(F.col("rows") >= 2)
         .select("dr_no", "rows", "versions", F.bit_count("bits").cast("int").alias("tables"))
     )
 

@@ -11,13 +11,21 @@ repeat heavily, and the geodesic fold is the costliest expression in these plans
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import year_of
-from blotter.functions.geo import geodesic_km, has_location, nearest_pair_sql, usable_location
+from blotter.functions.geo import (
+    CHORD_MARGIN,
+    geodesic_km,
+    geodesic_km_sql,
+    has_location,
+    squared_chord,
+    unit_vector,
+    usable_location,
+)
 from blotter.functions.labels import is_firearm, weapon_class
-from blotter.operators.joins import is_small, join
+from blotter.operators.joins import join
 from blotter.schemas import WGS84_A, WGS84_F
 from blotter.sources.tables import load_reports, load_table
 
@@ -120,38 +128,61 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
     )
 
 
-def nearest_station_mismatch(reports: DataFrame, stations: DataFrame, max_stations: int = 10_000) -> DataFrame:
+def nearest_station_mismatch(reports: DataFrame, stations: DataFrame, block_rows: int = 1000) -> DataFrame:
     """Per area: located reports, those closer to another station than to their own, share.
 
-    Each area row of the broadcast lookup carries the list of all stations; per distinct
-    (area, lat, lon) the nearest station overall and the nearest of the area's own are
-    found in one pass over that list, so no report is paired row-by-row with every
-    station, and a spherical screen leaves the exact geodesic to the one or two stations
-    that can win. Areas without a station drop out at the join.
-
-    The station list must be proven to hold at most ``max_stations`` rows, since every
-    area row carries all of it; a larger list is refused rather than truncated.
+    Reports are first counted per distinct (area, lat, lon). Each such point meets the stations
+    in blocks of about ``block_rows`` and keeps, per block, the stations of its own area and the
+    others that can be the nearest by their chord on the sphere. The exact distance is computed
+    only where the sphere cannot tell which of the two is nearer. Areas without a station drop out.
     """
-    if not is_small(stations, max_stations):
-        raise ValueError(f"more than {max_stations} stations; the nearest-station search needs a bounded list")
-    st = stations.select(F.struct(F.col("y").alias("lat"), F.col("x").alias("lon"), "prec").alias("s"), "prec")
-    everywhere = F.collect_list("s").over(Window.partitionBy())
-    per_area = (
-        st.withColumn("all_stations", everywhere)
-        .groupBy(F.col("prec").alias("area"))
-        .agg(F.first("all_stations").alias("all_stations"))
+    known = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon")).distinct()
+    blocks = known.count() // block_rows + 1
+    station = F.struct("prec", "lat", "lon", unit_vector("lat", "lon").alias("at"))
+    lists = known.groupBy(F.pmod(F.xxhash64("prec", "lat", "lon"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(station).alias("stations")
     )
     points = (
         reports.where(usable_location("lat", "lon"))
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    best = F.expr(nearest_pair_sql("lat", "lon", "all_stations", "q.prec = area"))
-    judged = join(points, per_area, "area").select("area", "n", best.alias("best")).select(
-        "area", "n", (F.col("best.nearest") < F.col("best.nearest_own")).alias("mismatch")
+    served = join(points, stations.select(F.col("prec").alias("area")).distinct(), "area", how="left_semi")
+    met = join(served.withColumn("at", unit_vector("lat", "lon")), lists.select("stations"), F.lit(True))
+
+    def measured(s: Column) -> Column:
+        own = F.coalesce(s["prec"] == F.col("area"), F.lit(False))
+        return F.struct(own.alias("own"), s["lat"].alias("lat"), s["lon"].alias("lon"), squared_chord(s["at"], F.col("at")).alias("chord"))
+
+    def least(own: bool) -> Column:
+        return F.array_min(F.transform(F.filter("near", lambda s: s["own"] == F.lit(own)), lambda s: s["chord"]))
+
+    # The slack of some millimetres covers rounding when a station stands on the point itself.
+    can_win = lambda s: s["chord"] <= F.when(s["own"], F.col("own")).otherwise(F.col("other")) * CHORD_MARGIN + 1e-18
+    point = ["area", "lat", "lon", "n"]
+    nearest = (
+        met.select(*point, F.transform("stations", measured).alias("near"))
+        .withColumns({"own": least(True), "other": least(False)})
+        .select(*point, "own", "other", F.filter("near", can_win).alias("near"))
+        .groupBy(*point)
+        .agg(F.min("own").alias("own"), F.min("other").alias("other"), F.flatten(F.collect_list("near")).alias("near"))
+    )
+    exact = F.expr(
+        f"""aggregate(
+            transform(near, s -> named_struct('own', s.own, 'km', {geodesic_km_sql("lat", "lon", "s.lat", "s.lon")})),
+            named_struct('own', double('Infinity'), 'other', double('Infinity')),
+            (m, s) -> named_struct('own', if(s.own, least(m.own, s.km), m.own), 'other', if(s.own, m.other, least(m.other, s.km))),
+            m -> m.other < m.own)"""
+    )
+    mismatch = (
+        F.when(F.col("own").isNull() | F.col("other").isNull(), False)
+        .when(F.col("other") * CHORD_MARGIN + 1e-18 < F.col("own"), True)
+        .when(F.col("own") * CHORD_MARGIN + 1e-18 < F.col("other"), False)
+        .otherwise(exact)
     )
     return (
-        judged.groupBy("area")
+        nearest.select("area", "n", mismatch.alias("mismatch"))
+        .groupBy("area")
         .agg(
             F.sum("n").alias("located"),
             F.coalesce(F.sum(F.when(F.col("mismatch"), F.col("n"))), F.lit(0)).cast("bigint").alias("mismatched"),

@@ -168,6 +168,8 @@ def test_station_pairs_and_nearest(spark, odd_dir):
         t[1] += int(cache[key])
     expected = [(a, n, m, m / n) for a, (n, m) in tally.items()]
     assert_same_rows(stations.nearest_station_mismatch_job(spark, odd_dir), expected)
+    in_blocks = stations.nearest_station_mismatch(*stations._inputs(spark, odd_dir), block_rows=4)
+    assert_same_rows(in_blocks, expected)
 
 
 def test_lookup_join_is_broadcast_and_reports_are_not_shuffled(spark, small_dir):

@@ -7,14 +7,16 @@ current row per report, and split rows that break field rules from those that do
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_date, valid_time_of_day
 from blotter.operators.joins import join
-from blotter.schemas import REPORT_NAMES, REPORT_TABLES
+from blotter.schemas import REPORT_NAMES, REPORT_SCHEMA, REPORT_TABLES
 from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table
-from blotter.workspace import list_folders, path_exists, run_folder
+from blotter.workspace import list_folders, path_exists, rename, run_folder
 
 
 def report_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -74,55 +76,77 @@ def latest_per_report(reports: DataFrame) -> DataFrame:
 
 
 def _bucket(n: int) -> Column:
-    return F.pmod(F.xxhash64("dr_no"), F.lit(n)).cast("int")
+    """The shuffle partition, out of ``n``, in which an aggregate by ``dr_no`` puts the row."""
+    return F.pmod(F.hash("dr_no"), F.lit(n)).cast("int")
+
+
+def _bucket_count(spark: SparkSession, target: str) -> int | None:
+    layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")] if path_exists(spark, target) else []
+    if len(layout) > 1:
+        raise ValueError(f"{target} is not a current-state table")
+    return int(layout[0].split("=", 1)[1]) if layout else None
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the finished versions, newest first."""
+    names = list_folders(spark, table) if path_exists(spark, table) else []
+    return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), reverse=True)
+
+
+def _current_buckets(spark: SparkSession, table: str, buckets: int) -> dict[int, str]:
+    """The folder with the newest version of each bucket that has rows."""
+    found: dict[int, str] = {}
+    for version in _versions(spark, table):
+        for name in list_folders(spark, f"{table}/version={version}"):
+            found.setdefault(int(name.split("=", 1)[1]), f"{table}/version={version}/{name}")
+        if len(found) == buckets:
+            break
+    return found
+
+
+def _read_buckets(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*folders).select(*REPORT_NAMES)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: int | None = None) -> None:
     """Merge ``batch`` into the current-state table at ``target``, keyed by ``dr_no``.
 
-    The table is Parquet partitioned by ``buckets`` (the bucket count, one folder) and
-    ``bucket``, a hash bucket of ``dr_no``. Only the buckets the batch touches are read
-    (partition pruning through the semi-join), merged with :func:`latest_per_report` and
-    written back with dynamic partition overwrite: new files are staged and replace the
-    touched buckets only when the job commits, after every read has finished, so a lost
-    executor re-reads intact files. Merging is idempotent: applying the same batch again
-    leaves the table unchanged.
+    The table is Parquet in ``buckets=<count>/version=<n>/bucket=<k>``. An upsert reads the
+    newest version of the buckets that the batch touches, merges them with the batch in one
+    aggregate, writes them beside the table and renames that folder to the next version as its
+    last step. Files of earlier versions are never changed: a stop at any point leaves the state
+    before or after the upsert, and applying the same batch again gives the same state. Readers
+    take the newest version of every bucket. Superseded bucket folders stay until whoever owns
+    the table deletes them. One upsert may run at a time.
 
     ``buckets`` defaults to the session's shuffle partition count when the table is first
-    written; later upserts keep the table's existing bucket count.
+    written; later upserts keep the table's bucket count. While both are equal, the aggregate's
+    shuffle already puts each bucket into one task and the rows are not shuffled again.
     """
-    layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")] if path_exists(spark, target) else []
-    if len(layout) > 1:
-        raise ValueError(f"{target} is not a current-state table")
-    # An empty first batch, or a stop during the first write, leaves a folder without rows.
-    exists = bool(layout)
-    if exists:
-        buckets = int(layout[0].split("=", 1)[1])
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _bucket_count(spark, target) or buckets or shuffled
+    table = f"{target.rstrip('/')}/buckets={buckets}"
     rows = conform_reports(batch)
-    incoming = latest_per_report(rows).withColumn("bucket", _bucket(buckets))
-    if not exists:
-        merged = incoming
-    else:
-        current = spark.read.parquet(target)
-        touched = rows.select(_bucket(buckets).alias("bucket")).distinct()
-        kept = current.join(touched, "bucket", "left_semi").select(*REPORT_NAMES)
-        merged = latest_per_report(kept.unionByName(incoming.select(*REPORT_NAMES))).withColumn(
-            "bucket", _bucket(buckets)
-        )
-    (
-        merged.withColumn("buckets", F.lit(buckets))
-        .repartition(buckets, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("buckets", "bucket")
-        .parquet(target)
-    )
+    touched = {r[0] for r in rows.select(_bucket(buckets)).distinct().collect()}
+    if not touched:
+        return
+    current = _current_buckets(spark, table, buckets)
+    stored = _read_buckets(spark, [folder for bucket, folder in current.items() if bucket in touched])
+    merged = latest_per_report(stored.unionByName(rows.select(*REPORT_NAMES))).withColumn("bucket", _bucket(buckets))
+    if buckets != shuffled:
+        merged = merged.repartition(buckets, "bucket")
+    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    merged.write.partitionBy("bucket").parquet(staging)
+    rename(spark, staging, f"{table}/version={max(_versions(spark, table), default=0) + 1}")
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    """The current-state table, in report column order."""
-    return spark.read.parquet(target).select(*REPORT_NAMES)
+    """The current-state table, in report column order; empty before the first upsert."""
+    buckets = _bucket_count(spark, target)
+    found = _current_buckets(spark, f"{target.rstrip('/')}/buckets={buckets}", buckets) if buckets else {}
+    return _read_buckets(spark, list(found.values()))
 
 
 def latest_report_state(spark: SparkSession, tables_dir: str) -> DataFrame:

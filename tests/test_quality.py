@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import quality
@@ -47,6 +48,29 @@ def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
     assert sorted(quality.read_latest(spark, two).collect()) == first
 
 
+def test_stopped_upserts_leave_the_state_before_them(spark, odd_dir, monkeypatch):
+    a = load_table(spark, odd_dir, "incidents_2010s")
+    b = load_table(spark, odd_dir, "incidents_2020s")
+    whole, stopped = tempfile.mkdtemp() + "/state", tempfile.mkdtemp() + "/state"
+    quality.upsert_latest(spark, a, whole)
+    before = sorted(quality.read_latest(spark, whole).collect())
+    quality.upsert_latest(spark, b, whole)
+    after = sorted(quality.read_latest(spark, whole).collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    quality.upsert_latest(spark, a.limit(0), stopped)
+    assert quality.read_latest(spark, stopped).count() == 0
+    for batch, left, then in ((a, [], before), (b, before, after)):
+        with monkeypatch.context() as m, pytest.raises(InterruptedError):
+            m.setattr(quality, "rename", stop)
+            quality.upsert_latest(spark, batch, stopped, buckets=3)
+        assert sorted(quality.read_latest(spark, stopped).collect()) == left
+        quality.upsert_latest(spark, batch, stopped)
+        assert sorted(quality.read_latest(spark, stopped).collect()) == then
+
+
 def test_latest_tie_rule(spark):
     # Made-up re-filings of one report: an unreadable date, two rows on the latest day, an exact repeat.
     base = {n: None for n in REPORT_NAMES}

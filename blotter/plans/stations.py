@@ -25,7 +25,7 @@ from blotter.functions.geo import (
     usable_location,
 )
 from blotter.functions.labels import is_firearm, weapon_class
-from blotter.operators.joins import join
+from blotter.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join
 from blotter.schemas import WGS84_A, WGS84_F
 from blotter.sources.tables import load_reports, load_table
 
@@ -137,7 +137,9 @@ def nearest_station_mismatch(reports: DataFrame, stations: DataFrame, block_rows
     only where the sphere cannot tell which of the two is nearer. Areas without a station drop out.
     """
     known = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon")).distinct()
-    blocks = known.count() // block_rows + 1
+    n_stations = known.count()
+    sent = F.broadcast if n_stations <= DEFAULT_MAX_BROADCAST_ROWS else (lambda lookup: lookup)
+    blocks = n_stations // block_rows + 1
     station = F.struct("prec", "lat", "lon", unit_vector("lat", "lon").alias("at"))
     lists = known.groupBy(F.pmod(F.xxhash64("prec", "lat", "lon"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(station).alias("stations")
@@ -147,8 +149,8 @@ def nearest_station_mismatch(reports: DataFrame, stations: DataFrame, block_rows
         .groupBy("area", "lat", "lon")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    served = join(points, stations.select(F.col("prec").alias("area")).distinct(), "area", how="left_semi")
-    met = join(served.withColumn("at", unit_vector("lat", "lon")), lists.select("stations"), F.lit(True))
+    served = points.join(sent(known.select(F.col("prec").alias("area")).distinct()), "area", "left_semi")
+    met = served.withColumn("at", unit_vector("lat", "lon")).join(sent(lists.select("stations")), F.lit(True))
 
     def measured(s: Column) -> Column:
         own = F.coalesce(s["prec"] == F.col("area"), F.lit(False))

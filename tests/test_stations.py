@@ -55,7 +55,7 @@ KNOWN = [
 
 
 def test_geodesic_known_values_and_guards(spark):
-    rows = KNOWN + [(-30.0, 0.0, 29.9, 179.8, None), (None, 1.0, 2.0, 3.0, None), (91.0, 0.0, 0.0, 0.0, None)]
+    rows = KNOWN + [(None, 1.0, 2.0, 3.0, None), (91.0, 0.0, 0.0, 0.0, None)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double, km double")
     out = df.select("km", geodesic_km("a", "b", "c", "d").alias("got"), geodesic_km("c", "d", "a", "b").alias("back"))
     for r in out.collect():
@@ -66,6 +66,20 @@ def test_geodesic_known_values_and_guards(spark):
             assert r.back == pytest.approx(r.got, abs=1e-9)
 
 
+def test_nearly_antipodal_points_have_a_distance(spark):
+    rows = [
+        (-30.0, 0.0, 29.9, 179.8, 19989.832827610),
+        (0.0, 0.0, 0.5, 179.5, 19936.288578965),
+        (0.0, 0.0, 0.5, 179.7, 19944.127420750),
+        (0.0, 0.0, 0.0, 180.0, 20003.931458625),
+        (90.0, 0.0, -90.0, 0.0, 20003.931458625),
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, km double")
+    for r in df.select("km", geodesic_km("a", "b", "c", "d").alias("got"), geodesic_km("c", "d", "a", "b").alias("back")).collect():
+        assert r.got == pytest.approx(r.km, abs=1e-6)
+        assert r.back == pytest.approx(r.km, abs=1e-6)
+
+
 def test_geodesic_survives_filter_pushdown(spark):
     df = spark.createDataFrame(KNOWN, "a double, b double, c double, d double, km double")
     near = df.withColumn("dist", geodesic_km("a", "b", "c", "d")).where(F.col("dist") < 50)

@@ -1,25 +1,24 @@
-"""Removal of passages that repeat across documents, found by winnowing over line hashes.
-
-A passage is a run of whole lines with at least ``min_words`` words. From every line the
-shortest such run forwards and the shortest such run backwards are taken; the smallest line
-hash inside a run is its fingerprint. Two copies of a passage contain the same runs, so they
-share those fingerprints: runs whose fingerprint stands in one place only are dropped first.
-The rest are joined by their whole content, and the runs that reach forwards and backwards
-from each line extend a match to both ends of the passage. Every copy but the first, in the
-order of ``doc_id`` and then of position, is deleted.
-
-So a line goes exactly when it lies in a run of at least ``min_words`` words that also stands
-earlier, in the same document or in another. Lines without words belong to no run; they go
-when they lie inside a deleted one. Null texts stay null. Rows that agree in ``doc_id`` and
+"""Removal of passages that repeat across documents, found by sampled word fingerprints.
+
+A word goes exactly when it lies in ``min_words`` words in a row that also stand earlier, in the
+same document or in another, wherever lines begin and end. Earlier means in the order of
+``doc_id`` (documents without one come last), then of a hash of the text and of position. The
+white space after a word goes with it. Null texts stay null. Rows that agree in ``doc_id`` and
 text count as one document, so neither is a copy of the other.
 
-Everything runs in DataFrame functions; only hashes and positions are shuffled before the
-last join, and a passage that stands in a third of all documents is reduced to its first
-position inside each task.
+Fingerprints are hashes of a few words in a row, sampled by their content, so two copies of a
+passage have the same ones. A fingerprint that stands in one place only rules out every window
+of ``min_words`` words around it. The windows that are left, nearly all of them in repeats, are
+compared by a hash of all their words, one step of a word at a time, which extends each match
+to its last equal word at both ends. Equal texts are compared as a whole.
+
+Everything runs in DataFrame functions, and no step pairs the copies of a passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,114 +26,132 @@ from blotter.sources.tables import load_table
 from blotter.workspace import saved
 
 MIN_WORDS = 50
-_LARGEST = 2**63 - 1
+FINGERPRINT_WORDS = 8
+#: One of so many places has a fingerprint. Windows without any are compared too.
+SAMPLED = 10
+#: The ``start`` of a row that stands for a whole text.
+WHOLE = -1
 
 
-def _shortest_run(lines: Column, min_words: int) -> Column:
-    """Fold lines, in the order given, until they hold ``min_words`` words."""
-    start = F.struct(
-        F.lit(0).alias("words"),
-        F.lit(0).cast("long").alias("content"),
-        F.lit(_LARGEST).alias("lowest"),
-        F.lit(-1).alias("lowest_pos"),
-        F.lit(-1).alias("end"),
-    )
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where lambdas refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def add(run: Column, line: Column) -> Column:
-        longer = F.struct(
-            (run["words"] + line["words"]).alias("words"),
-            F.xxhash64(run["content"], line["hash"]).alias("content"),
-            F.least(run["lowest"], line["hash"]).alias("lowest"),
-            F.when(line["hash"] < run["lowest"], line["pos"]).otherwise(run["lowest_pos"]).alias("lowest_pos"),
-            line["pos"].alias("end"),
-        )
-        return F.when(run["words"] >= min_words, run).otherwise(longer)
 
-    return F.aggregate(lines, start, add)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
 
 
-def line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The shortest runs of ``min_words`` words forwards and backwards from every line.
+def candidate_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Where windows of ``min_words`` words may repeat: ``ranges`` of their first words.
 
-    Every line in a run has a word, so ``min_words`` lines are always enough.
+    One row for each text that has any, with the smallest ``doc_id`` of the text.
     """
-    numbered = F.transform(
-        F.split("text", "\n"),
-        lambda line, pos: F.struct(
-            pos.alias("pos"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words")
-        ),
+    size = min(FINGERPRINT_WORDS, min_words)
+
+    def fingerprints(hashes: Column) -> Column:
+        sampled = F.filter(
+            F.sequence(F.lit(0), F.size(hashes) - size),
+            lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + (size - 1))) % SAMPLED == 0,
+        )
+        found = F.transform(
+            sampled, lambda i: F.struct(F.xxhash64(F.slice(hashes, i + 1, F.lit(size))).alias("fingerprint"), i.alias("pos"))
+        )
+        # Every text ends with a fingerprint of its own.
+        end = F.struct(F.xxhash64("text", F.lit("end")).alias("fingerprint"), (F.size(hashes) - size + 1).alias("pos"))
+        return F.when(F.size(hashes) >= min_words, F.concat(found, F.array(end)))
+
+    hashes = F.transform(_words("text"), lambda word: F.xxhash64(word))
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_let(hashes, fingerprints)))
+    # Rows with the same text have their fingerprints in the same places.
+    single = (
+        prints.groupBy("fingerprint")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("text_hash").alias("text_hash"),
+            F.max("text_hash").alias("last_hash"),
+            F.min("pos").alias("pos"),
+            F.max("pos").alias("last_pos"),
+        )
+        .where("text_hash = last_hash and pos = last_pos")
     )
-    lines = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.filter(numbered, lambda line: line["words"] > 0).alias("lines"),
-    ).where(F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]) >= min_words)
-
-    def runs(line: Column, i: Column) -> Column:
-        ahead = F.slice("lines", i + 1, F.lit(min_words))
-        first = F.greatest(i + 2 - min_words, F.lit(1))
-        behind = F.reverse(F.slice("lines", first, i + 2 - first))
-        return F.array(
-            *[
-                F.struct(F.lit(way).alias("way"), line["pos"].alias("start"), _shortest_run(part, min_words).alias("run"))
-                for way, part in ((0, ahead), (1, behind))
-            ]
+
+    def between(places: Column) -> Column:
+        before = lambda i: F.when(i == 0, -1).otherwise(F.get(places, i - 1))
+        ranges = F.transform(
+            places, lambda pos, i: F.struct((before(i) + 1).alias("first"), (pos + (size - min_words - 1)).alias("last"))
         )
+        return F.filter(ranges, lambda r: r["first"] <= r["last"])
 
-    found = lines.select("doc_id", "text_hash", F.inline(F.flatten(F.transform("lines", runs))))
-    return found.where(F.col("run.words") >= min_words).select(
-        "doc_id",
-        "text_hash",
-        F.least("start", "run.end").alias("first_line"),
-        F.greatest("start", "run.end").alias("last_line"),
-        F.xxhash64("way", "run.content").alias("content"),
-        F.col("run.lowest").alias("fingerprint"),
-        F.col("run.lowest_pos").alias("fingerprint_line"),
-    )
+    places = single.groupBy("doc_id", "text_hash").agg(F.collect_list("pos").alias("places"))
+    return places.select("doc_id", "text_hash", _let(F.sort_array("places"), between).alias("ranges")).where(F.size("ranges") > 0)
+
+
+def _same_document(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+
+
+def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``found_id``, ``found_hash`` (of the text) and the ``starts`` of windows that stand earlier too."""
+    names = {"doc_id": "found_id", "text_hash": "found_hash"}
+    ranges = candidate_ranges(docs, min_words).withColumnsRenamed(names)
 
+    def windows(words: Column) -> Column:
+        content = lambda i: F.xxhash64(F.slice(words, i + 1, F.lit(min_words)))
+        each = lambda i: F.struct(i.alias("start"), content(i).alias("content"))
+        return F.flatten(F.transform("ranges", lambda r: F.transform(F.sequence(r["first"], r["last"]), each)))
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the ``lines`` (positions from 0) that repeat an earlier passage."""
-    runs = saved(line_runs(docs, min_words), "line-runs")
-    place = F.struct("doc_id", "text_hash", "fingerprint_line")
-    shared = (
-        runs.groupBy("fingerprint")
-        .agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"))
-        .where("first_place <> last_place")
-        .select("fingerprint")
+    parts = docs.join(ranges, _same_document(docs, ranges)).select(
+        "found_id", "found_hash", F.inline(_let(_words("text"), windows))
     )
-    matched = runs.join(shared, "fingerprint", "left_semi")
-    position = F.struct("doc_id", "text_hash", "first_line")
-    firsts = matched.groupBy("content").agg(F.min(position).alias("first_position"), F.count("*").alias("copies"))
-    later = matched.join(firsts.where("copies > 1"), "content").where(position > F.col("first_position"))
-    return (
-        later.select("doc_id", "text_hash", "first_line", "last_line")
-        .distinct()
-        .groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))).alias("lines"))
+    text_hash = F.xxhash64("text")
+    whole = docs.where("text is not null").select(
+        F.col("doc_id").alias("found_id"), text_hash.alias("found_hash"), F.lit(WHOLE).alias("start"), text_hash.alias("content")
     )
+    compared = saved(parts.unionByName(whole), "passage-windows")
+    position = F.struct(F.col("found_id").isNull().alias("no_id"), "found_id", "found_hash", "start")
+    firsts = compared.groupBy("content").agg(F.min(position).alias("first_position"), F.count("*").alias("copies"))
+    later = compared.join(firsts.where("copies > 1"), "content").where(position > F.col("first_position"))
+    return later.groupBy("found_id", "found_hash").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+
+
+def _without_windows(text: Column, starts: Column, min_words: int) -> Column:
+    """The text without the windows at ``starts`` (ascending), and the number of words cut."""
+
+    def cut(both: Column) -> Column:
+        words, at = both["words"], both["starts"]
+        begins = F.filter(at, lambda x, i: (i == 0) | (x - F.get(at, i - 1) > min_words))
+        ends = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) - x > min_words))
+        edges = F.arrays_zip(
+            F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + min_words)).alias("from"),
+            F.concat(begins, F.array(F.size(words))).alias("to"),
+        )
+        kept = F.flatten(F.transform(edges, lambda e: F.slice(words, e["from"] + 1, e["to"] - e["from"])))
+        return _let(kept, lambda k: F.struct(F.array_join(k, "").alias("text"), (F.size(words) - F.size(k)).alias("n")))
+
+    # The first word takes the white space before it along.
+    words = F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), F.lit(0))
+    n_words = F.regexp_count(text, F.lit(r"\S+"))
+    whole = F.when(n_words >= min_words, F.struct(F.lit("").alias("text"), n_words.alias("n"))).otherwise(
+        F.struct(text.alias("text"), F.lit(0).alias("n"))
+    )
+    parts = _let(F.struct(words.alias("words"), starts.alias("starts")), cut)
+    return F.when(starts.isNull(), F.struct(text.alias("text"), F.lit(0).alias("n"))).when(
+        F.get(starts, F.lit(0)) == WHOLE, whole
+    ).otherwise(parts)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of passages cut from ``text``, and ``n_lines_removed``.
+    """``docs`` with later copies of passages cut from ``text``, and ``n_words_removed``.
 
     All other columns stay as they are. A text that is all copy becomes empty.
     """
-    found = repeated_lines(docs.select("doc_id", "text"), min_words).select(
-        F.col("doc_id").alias("repeat_id"), "text_hash", F.array_distinct("lines").alias("repeat_lines")
-    )
-    found = found.withColumnsRenamed({"text_hash": "repeat_hash"})
-    joined = docs.join(
-        found, docs["doc_id"].eqNullSafe(found["repeat_id"]) & (F.xxhash64(docs["text"]) == found["repeat_hash"]), "left"
-    )
-    lines = F.split(docs["text"], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["repeat_lines"])
-    text = F.when(found["repeat_id"].isNull() & found["repeat_hash"].isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda pos: F.get(lines, pos)), "\n")
-    )
-    others = [docs[c] if c != "text" else text.alias("text") for c in docs.columns if c != "n_lines_removed"]
-    removed = F.coalesce(F.size(found["repeat_lines"]), F.lit(0)).alias("n_lines_removed")
-    return joined.select(*others, F.when(found["repeat_hash"].isNull(), 0).otherwise(removed).alias("n_lines_removed"))
+    found = repeated_windows(docs.select("doc_id", "text"), min_words)
+    left = _without_windows(docs["text"], found["starts"], min_words)
+    others = [docs[c] for c in docs.columns if c not in ("text", "n_words_removed")]
+    joined = docs.join(found, _same_document(docs, found), "left").select(*others, left.alias("_left"))
+    columns = [F.col("_left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_words_removed"]
+    return joined.select(*columns, F.col("_left.n").alias("n_words_removed"))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut later copies of shared passages; texts that are all copy go."""
     cut = line_dedup.drop_repeated_passages(docs)
-    left = (F.col("n_lines_removed") == 0) | (F.trim("text") != "")
-    return cut.where(left).withColumn("n_chars", F.when(F.col("n_lines_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    left = (F.col("n_words_removed") == 0) | (F.trim("text") != "")
+    return cut.where(left).withColumn("n_chars", F.when(F.col("n_words_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -63,21 +63,23 @@ def test_later_copies_of_passages_go(spark):
     rng = random.Random(4)
     lines = [" ".join(rng.choices("a b c d e f".split(), k=rng.randint(0, 5))) for _ in range(12)]
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 12)))) for i in range(40)]
-    least, seen, want = 9, {}, {}
-    for doc_id, text in rows:
-        split = text.split("\n")
-        worded = [i for i, x in enumerate(split) if x.split()]
-        gone = set()
-        for a in range(len(worded)):
-            for b in range(a, len(worded)):
-                run = tuple(split[i] for i in worded[a : b + 1])
-                if sum(len(x.split()) for x in run) >= least:
-                    place = (doc_id, worded[a])
-                    if seen.setdefault(run, place) < place:
-                        gone.update(range(worded[a], worded[b] + 1))
-        want[doc_id] = "\n".join(x for i, x in enumerate(split) if i not in gone)
-    found = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), least)
-    assert {r.doc_id: r.text for r in found.collect()} == want
+    # Passages that start and end inside a line, and copies of whole texts.
+    shared = [" ".join(f"{x}{i}" for i in range(30)) for x in "xy"]
+    rows += [(40 + i, f" own{i} {shared[i % 2][i * 3 :]} end{i}\n{prose(rng, words=20)}") for i in range(8)]
+    rows += [(50, rows[41][1]), (51, rows[3][1]), (None, rows[45][1])]
+    for least in (9, 20):
+        seen, want = set(), {}
+        for doc_id, text in rows:
+            words = re.findall(r"\s*\S+\s*", text)
+            gone = set()
+            for i in range(len(words) - least + 1):
+                window = tuple(w.strip() for w in words[i : i + least])
+                if window in seen:
+                    gone.update(range(i, i + least))
+                seen.add(window)
+            want[doc_id] = "".join(w for i, w in enumerate(words) if i not in gone) if gone else text, len(gone)
+        found = line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), least)
+        assert {r.doc_id: (r.text, r.n_words_removed) for r in found.collect()} == want
 
 
 @pytest.mark.parametrize("bucket_limit", [20_000, 8])

@@ -39,7 +39,7 @@ OPERATORS = {
     "simhash": simhash.near_duplicate_components,
     "substring_dedup": substring_dedup.remove_repeats,
 }
-ADDED = ["token_ids", "benchmark_matches", "lang_pred", "licence_spans", "n_lines_removed", "quality_score", "kept", "shard", "fingerprint", "row_hash", "hash"]
+ADDED = ["token_ids", "benchmark_matches", "lang_pred", "licence_spans", "n_words_removed", "quality_score", "kept", "shard", "fingerprint", "row_hash", "hash"]
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -154,31 +154,46 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, bucket_limit: int
     )
 
 
-def near_duplicate_components(
-    docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT
-) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` (the smallest id reachable) of every document."""
-    prints = saved(with_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", "fingerprint"), "simhash")
+def _with_components(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
+    """``prints`` with ``component`` (a fingerprint that stands for it) and ``component_id``."""
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labels = component_labels(fingerprint_links(firsts.select("fingerprint"), radius, bucket_limit))
     linked = firsts.join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
     smallest = linked.where("label is not null").groupBy("label").agg(F.min("first_id").alias("linked_id"))
     components = linked.join(smallest, "label", "left").select(
-        "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("label", "fingerprint").alias("component"),
+        F.coalesce("linked_id", "first_id").alias("component_id"),
     )
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(components, "fingerprint")
 
 
-def keep_one_per_component(docs: DataFrame, **parameters: int) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component, all columns kept.
+def near_duplicate_components(
+    docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` (the smallest id reachable) of every document."""
+    prints = saved(with_fingerprints(docs.select("doc_id", "text"), words).select("doc_id", "fingerprint"), "simhash")
+    return _with_components(prints, radius, bucket_limit).select("doc_id", "fingerprint", "component_id")
 
-    Rows that share that id are one document: one of them stays.
+
+def keep_one_per_component(
+    docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
+    """One document of every near-duplicate component, all columns kept.
+
+    It is the one with the smallest id; documents without an id come last. Ids need not be
+    unique: rows that share one are told apart by their texts.
     """
-    found = near_duplicate_components(docs, **parameters).where("doc_id <=> component_id")
-    kept = found.groupBy("doc_id").agg(F.count("*").alias("rows_of_id")).withColumnRenamed("doc_id", "kept_id")
-    matched = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]))
-    single = matched.where("rows_of_id = 1").select(docs["*"])
-    repeated = matched.where("rows_of_id > 1").select(docs["*"]).dropDuplicates(["doc_id"])
+    marked = with_fingerprints(docs.select("doc_id", "text"), words)
+    prints = saved(marked.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "simhash")
+    rows = _with_components(prints, radius, bucket_limit).groupBy("component", "doc_id", "text_hash").count()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "count"))
+    kept = rows.groupBy("component").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"), F.col("first.count").alias("equal_rows")
+    )
+    matched = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"]))
+    single = matched.where("equal_rows = 1").select(docs["*"])
+    repeated = matched.where("equal_rows > 1").dropDuplicates(["kept_id", "kept_hash"]).select(docs["*"])
     return single.unionByName(repeated)
 
 

@@ -55,6 +55,13 @@ def test_an_empty_table_gives_an_empty_table(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_unrelated_documents_with_equal_or_no_ids_stay(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(40)) for x in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[3])]
+    kept = simhash.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[0]), (0, texts[1]), (5, texts[2]), (5, texts[3])]
+
+
 def test_filters_keep_the_columns(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     benchmark = spark.createDataFrame([(1, " ".join(f"shared{i}" for i in range(60)))], "item_id long, text string")

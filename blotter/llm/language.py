@@ -235,10 +235,17 @@ def with_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, least: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with at least ``least`` probability."""
-    marked = with_language(docs, fit(docs, per_language))
-    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least)).select(*docs.columns)
+def keep_identified(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """The documents that are in some language: all but null texts and texts without a letter.
+
+    Without any labelled document there is no language to tell, and every text with a letter stays.
+    """
+    model = fit(docs, per_language)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Apart from the caller's own columns of the same names.
+    marked = with_language(docs.select(F.struct("*").alias("row"), "text"), model)
+    return marked.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def language_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_unrelated_documents_with_equal_or_no_ids_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[0]), (0, texts[1]), (5, texts[2]), (5, texts[3])]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame(odd_rows(), SCHEMA)
+    with_letters = sorted(str(r[:2]) for r in odd_rows() if any(c.isalpha() for c in r[1] or ""))
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(str((r.doc_id, r.text)) for r in language.keep_identified(table).collect()) == with_letters
+
+
 def test_filters_keep_the_columns(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     benchmark = spark.createDataFrame([(1, " ".join(f"shared{i}" for i in range(60)))], "item_id long, text string")

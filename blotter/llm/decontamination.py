@@ -11,8 +11,11 @@ Windows that hold too few of the benchmark's shingles to reach the similarity ar
 before they are fingerprinted; most documents end there. Items are sent to the executors in
 blocks of at most ``ITEM_BLOCK_BYTES`` of text, one pass over the documents' words per block.
 
+A text shorter than an item is one window, if it has enough shingles to reach the similarity.
+
 Null texts and items without words match nothing. An item shorter than a shingle is one
-shingle. Rows are judged on their own, so repeated rows get equal results.
+shingle. Items without an id are told apart by their words. Rows are judged on their own, so
+repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -70,12 +73,12 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Benchmark items by their number of shingles, with a block index of their fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]], size: int, similarity: float, radius: int, blocks: int):
+    def __init__(self, items: list[tuple[int | None, str]], size: int, similarity: float, radius: int, blocks: int):
         self.size, self.similarity, self.radius, self.blocks = size, similarity, radius, blocks
         self.width = 64 // blocks
         self.flips = [sum(1 << b for b in bits) for n in range(radius // blocks + 1) for bits in combinations(range(self.width), n)]
         self.known: set[bytes] = set()
-        self.by_length: dict[int, list[tuple[int, int, Counter]]] = defaultdict(list)
+        self.by_length: dict[int, list[tuple[tuple, int, Counter]]] = defaultdict(list)
         self.tables: dict[int, list[dict[int, list[int]]]] = {}
         short = size
         for item_id, text in items:
@@ -84,7 +87,8 @@ class ItemIndex:
                 self.known.update(words)
                 hashes = shingle_hashes(words, size)
                 print_ = int(_fingerprints(_bit_sums(hashes)[-1:])[0])
-                self.by_length[len(words)].append((item_id, print_, Counter(hashes.tolist())))
+                key = (1, 0, b" ".join(words)) if item_id is None else (0, item_id, b"")
+                self.by_length[len(words)].append((key, print_, Counter(hashes.tolist())))
         self.run = short
         #: Shingles that a text shares at least with any item it contains.
         self.fewest = min((similarity * max(1, n - size + 1) for n in self.by_length), default=1)
@@ -124,6 +128,8 @@ class ItemIndex:
                 yield length, length - self.size + 1, full
             elif length < self.size and length <= len(words):
                 yield length, 1, shingle_hashes(words, length)
+            elif full is not None and len(full) >= self.similarity * (length - self.size + 1):
+                yield length, len(full), full
 
     def matches(self, text: str | None) -> list[dict]:
         """The best window of every item that the text contains."""
@@ -133,7 +139,7 @@ class ItemIndex:
         ends = np.cumsum(np.r_[0, known])
         if len(words) < self.run or (ends[self.run :] - ends[: -self.run] == self.run).sum() < self.fewest:
             return []
-        best: dict[int, dict] = {}
+        best: dict[tuple, dict] = {}
         hits, of = None, None
         for length, count, hashes in self._windows(words):
             if hashes is not of:
@@ -156,12 +162,13 @@ class ItemIndex:
             prints = _fingerprints(sums[windows - low + count] - sums[windows - low])
             for start, print_ in zip(windows.tolist(), prints.tolist()):
                 for i in self.near(length, print_):
-                    item_id, _, counts = self.by_length[length][i]
+                    key, _, counts = self.by_length[length][i]
                     own = Counter(hashes[start : start + count].tolist())
                     same = (own & counts).total()
-                    similarity = same / (2 * count - same)
-                    if similarity >= self.similarity and similarity > best.get(item_id, {"similarity": 0})["similarity"]:
-                        best[item_id] = {"item_id": item_id, "similarity": similarity, "first_word": start, "n_words": length}
+                    similarity = same / (count + counts.total() - same)
+                    if similarity >= self.similarity and similarity > best.get(key, {"similarity": 0})["similarity"]:
+                        item_id, n_words = None if key[0] else key[1], min(length, len(words))
+                        best[key] = {"item_id": item_id, "similarity": similarity, "first_word": start, "n_words": n_words}
         return [best[k] for k in sorted(best)]
 
 
@@ -189,12 +196,13 @@ def with_benchmark_matches(
 
     ``benchmark`` has ``item_id`` and ``text``. A column of that name is replaced.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    items = benchmark.where("text is not null").select("item_id", "text")
+    identity = F.coalesce(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // item_block_bytes + 1
     found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        part = items.where(F.pmod(F.xxhash64(identity), F.lit(blocks)) == block).collect()
         index = ItemIndex([tuple(r) for r in part], size, similarity, radius, BLOCKS)
         found.append(_matcher(docs.sparkSession.sparkContext.broadcast(index))(F.col("text")))
     return docs.withColumn("benchmark_matches", F.concat(*found) if blocks > 1 else found[0])

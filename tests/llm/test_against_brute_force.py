@@ -119,6 +119,18 @@ def test_benchmark_items_are_found_and_clean_texts_are_not():
         assert index.matches(" ".join(words[: len(words) // 2])) == []
 
 
+def test_texts_shorter_than_an_item_and_items_without_id(spark):
+    item, other = (" ".join(f"{x}{i}" for i in range(50)) for x in "xy")
+    short = item.rsplit(" ", 1)[0]
+    rows = [(1, short), (2, " ".join(item.split()[:40])), (3, f"before {other} after"), (4, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_bytes in (8_000_000, 100):
+        benchmark = spark.createDataFrame([(7, item), (None, other), (None, item[::-1])], "item_id long, text string")
+        marked = decontamination.with_benchmark_matches(docs, benchmark, item_block_bytes=block_bytes)
+        found = {r.doc_id: [(m.item_id, m.similarity, m.n_words) for m in r.benchmark_matches] for r in marked.collect()}
+        assert found == {1: [(7, 45 / 46, 49)], 2: [], 3: [(None, 1.0, 50)], 4: []}
+
+
 def test_word_probability_sums_over_all_segmentations(spark):
     docs = spark.createDataFrame([(i, prose(random.Random(i), lang, 80), lang) for i, lang in enumerate(["en", "de"] * 10)], "doc_id long, text string, lang string")
     model = language.fit(docs)

@@ -76,8 +76,7 @@ def write_shards(
 
 def sharded_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to shuffled shards and list what each shard holds."""
-    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    written = write_shards(docs, run_folder(spark, "shards"))
+    written = write_shards(load_table(spark, tables_dir, "documents"), run_folder(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
     return written.select(
         "doc_id",

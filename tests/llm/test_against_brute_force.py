@@ -214,3 +214,11 @@ def test_shards_are_even_gapless_and_reproducible(spark, tmp_path):
     assert max(sizes.values()) - min(sizes.values()) <= 1 and len(sizes) == 5
     assert {(r.shard, r.slot) for r in first} == {(s, i) for s, n in sizes.items() for i in range(n)}
     assert sorted(str(r.text) for r in first) == sorted(str(r.text) for r in docs.collect())
+
+
+def test_the_written_shards_hold_every_column(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(odd_rows(), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(shards, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    assert shards.sharded_documents_job(spark, str(tmp_path)).count() == len(odd_rows())
+    written = spark.read.parquet(f"{tmp_path}/shards").drop("shard", "slot")
+    assert sorted(map(str, written.collect())) == sorted(map(str, spark.createDataFrame(odd_rows(), SCHEMA).collect()))

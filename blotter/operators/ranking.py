@@ -3,7 +3,7 @@
 ``top_n_per_group`` is ``row_number`` over a window plus a filter on it; Spark plans that
 as a ``WindowGroupLimit`` before the shuffle, so each task ships at most n rows per group
 and a hot group does not land whole in one task. Callers apply it to aggregated data,
-whose groups are small.
+whose groups are small. ``number_rows`` numbers whole groups of any size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import as_column
+from blotter.workspace import saved
 
 
 def row_number_in_group(
@@ -49,3 +50,35 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], value: str, pick: str = "mi
     """
     agg = F.min if pick == "min" else F.max
     return df.groupBy(*keys).agg(agg(value).alias(value))
+
+
+def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "number") -> DataFrame:
+    """Number all rows 1, 2, ... inside groups of any size; a column called ``name`` is replaced.
+
+    The rows are range-partitioned by group and order, so a large group spreads over many
+    tasks. A row's number is its place in its partition plus the group's rows in the partitions
+    before it. The sorted rows are saved first, so both come from the same partitions even when
+    executors are lost in between. Rows that tie take their numbers in any order.
+    """
+    keys = [F.col(c) for c in partition_by]
+    ranged = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+    group = F.struct(F.lit(0).alias("all"), *[k.alias(f"key{i}") for i, k in enumerate(keys)])
+    placed = saved(
+        ranged.select(
+            F.struct("*").alias("row"),
+            group.alias("group"),
+            F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().alias("place"),
+        ),
+        "numbered-rows",
+    )
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        placed.groupBy("group", "part")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    )
+    number = (F.col("before") + F.col("place") - F.col("first") + 1).alias("number")
+    numbered = placed.join(parts, ["group", "part"]).select("row", number)
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c != name]
+    return numbered.select(*kept, F.col("number").alias(name))

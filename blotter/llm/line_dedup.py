@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, found by sampled word fingerprints.
+"""Removal of passages that repeat across documents, found by winnowing.
 
 A word goes exactly when it lies in ``min_words`` words in a row that also stand earlier, in the
 same document or in another, wherever lines begin and end. Earlier means in the order of
@@ -6,11 +6,12 @@ same document or in another, wherever lines begin and end. Earlier means in the
 white space after a word goes with it. Null texts stay null. Rows that agree in ``doc_id`` and
 text count as one document, so neither is a copy of the other.
 
-Fingerprints are hashes of a few words in a row, sampled by their content, so two copies of a
-passage have the same ones. A fingerprint that stands in one place only rules out every window
-of ``min_words`` words around it. The windows that are left, nearly all of them in repeats, are
-compared by a hash of all their words, one step of a word at a time, which extends each match
-to its last equal word at both ends. Equal texts are compared as a whole.
+Every few words in a row have a hash, also across line ends, and the smallest one in a window of
+``min_words`` words is its fingerprint. Two copies of a window have the same fingerprint for
+certain. Neighbouring windows mostly share theirs, so a text gives one position per stretch of such windows.
+Stretches meet their first equal copy and go as a whole. First copies that share a fingerprint
+but not all their words hold the ends of matches: their windows are compared one word at a time,
+which extends each match both ways to its last equal word.
 
 Everything runs in DataFrame functions, and no step pairs the copies of a passage.
 """
@@ -27,10 +28,7 @@ from blotter.workspace import saved
 
 MIN_WORDS = 50
 FINGERPRINT_WORDS = 8
-#: One of so many places has a fingerprint. Windows without any are compared too.
-SAMPLED = 10
-#: The ``start`` of a row that stands for a whole text.
-WHOLE = -1
+GRAM_PICKS = (2, 5, 7)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,120 +36,149 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def candidate_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Where windows of ``min_words`` words may repeat: ``ranges`` of their first words.
+def _least_of(values: Column, width: int) -> Column:
+    """The smallest of each ``width`` neighbours; the last ones have fewer."""
 
-    One row for each text that has any, with the smallest ``doc_id`` of the text.
+    def wider(values: Column, steps: list[int]) -> Column:
+        return _let(values, lambda v: F.transform(v, lambda x, i: F.least(x, *[F.get(v, i + s) for s in steps])))
+
+    covered = 1
+    while covered < width:
+        steps = sorted({min(covered * n, width - covered) for n in (1, 2, 3)})
+        values, covered = wider(values, steps), covered + steps[-1]
+    return values
+
+
+def _inlined(rows: DataFrame, columns: list, structs: Column) -> DataFrame:
+    """One row for each struct. The outer form keeps Spark from evaluating ``structs`` once more in a filter."""
+    listed = rows.select(*columns, F.inline_outer(structs))
+    return listed.where(F.col("first").isNotNull())
+
+
+def stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Neighbouring windows with one fingerprint.
+
+    ``doc_id``, ``text_hash``, ``fingerprint``, the ``first`` and ``last`` start of the windows, a
+    hash of all their words (``content``) and whether the fingerprint ``recurs`` inside.
     """
     size = min(FINGERPRINT_WORDS, min_words)
+    reach = min_words - size + 1
 
-    def fingerprints(hashes: Column) -> Column:
-        sampled = F.filter(
-            F.sequence(F.lit(0), F.size(hashes) - size),
-            lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + (size - 1))) % SAMPLED == 0,
-        )
-        found = F.transform(
-            sampled, lambda i: F.struct(F.xxhash64(F.slice(hashes, i + 1, F.lit(size))).alias("fingerprint"), i.alias("pos"))
-        )
-        # Every text ends with a fingerprint of its own.
-        end = F.struct(F.xxhash64("text", F.lit("end")).alias("fingerprint"), (F.size(hashes) - size + 1).alias("pos"))
-        return F.when(F.size(hashes) >= min_words, F.concat(found, F.array(end)))
-
-    hashes = F.transform(_words("text"), lambda word: F.xxhash64(word))
-    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_let(hashes, fingerprints)))
-    # Rows with the same text have their fingerprints in the same places.
-    single = (
-        prints.groupBy("fingerprint")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.min("text_hash").alias("text_hash"),
-            F.max("text_hash").alias("last_hash"),
-            F.min("pos").alias("pos"),
-            F.max("pos").alias("last_pos"),
-        )
-        .where("text_hash = last_hash and pos = last_pos")
-    )
+    def found(hashes: Column) -> Column:
+        # Some of the words are enough to tell most grams apart.
+        picked = [i for i in GRAM_PICKS if i < size]
+        gram = lambda word, i: F.xxhash64(word, *[F.get(hashes, i + step) for step in picked])
+        windows = F.size(hashes) - min_words + 1
 
-    def between(places: Column) -> Column:
-        before = lambda i: F.when(i == 0, -1).otherwise(F.get(places, i - 1))
-        ranges = F.transform(
-            places, lambda pos, i: F.struct((before(i) + 1).alias("first"), (pos + (size - min_words - 1)).alias("last"))
-        )
-        return F.filter(ranges, lambda r: r["first"] <= r["last"])
+        def listed(both: Column) -> Column:
+            minima, grams = both["minima"], both["grams"]
+            before = lambda i: F.get(minima, i - 1)
+            firsts = F.filter(F.sequence(F.lit(0), windows - 1), lambda i: ~F.get(minima, i).eqNullSafe(before(i)))
 
-    places = single.groupBy("doc_id", "text_hash").agg(F.collect_list("pos").alias("places"))
-    return places.select("doc_id", "text_hash", _let(F.sort_array("places"), between).alias("ranges")).where(F.size("ranges") > 0)
+            def stretch(first: Column, last: Column) -> Column:
+                least = F.get(minima, first)
+                around = F.slice(grams, first + 1, last - first + reach)
+                return F.struct(
+                    least.alias("fingerprint"),
+                    first.alias("first"),
+                    last.alias("last"),
+                    F.xxhash64(F.slice(hashes, first + 1, last - first + min_words)).alias("content"),
+                    (F.size(F.array_remove(around, least)) < F.size(around) - 1).alias("recurs"),
+                )
 
+            ends = lambda f: F.concat(F.slice(f, 2, F.size(f) - 1), F.array(windows))
+            return _let(firsts, lambda f: F.zip_with(f, ends(f), lambda first, after: stretch(first, after - 1)))
 
-def _same_document(docs: DataFrame, found: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+        both = _let(F.transform(hashes, gram), lambda g: F.struct(_least_of(g, reach).alias("minima"), g.alias("grams")))
+        return F.when(windows > 0, _let(both, listed))
 
+    return _inlined(docs, ["doc_id", F.xxhash64("text").alias("text_hash")], _let(_word_hashes("text"), found))
 
-def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``found_id``, ``found_hash`` (of the text) and the ``starts`` of windows that stand earlier too."""
-    names = {"doc_id": "found_id", "text_hash": "found_hash"}
-    ranges = candidate_ranges(docs, min_words).withColumnsRenamed(names)
 
-    def windows(words: Column) -> Column:
-        content = lambda i: F.xxhash64(F.slice(words, i + 1, F.lit(min_words)))
-        each = lambda i: F.struct(i.alias("start"), content(i).alias("content"))
-        return F.flatten(F.transform("ranges", lambda r: F.transform(F.sequence(r["first"], r["last"]), each)))
+def _position(start: str) -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", start)
 
-    parts = docs.join(ranges, _same_document(docs, ranges)).select(
-        "found_id", "found_hash", F.inline(_let(_words("text"), windows))
+
+def _same_text(rows: DataFrame, found: DataFrame) -> Column:
+    return rows["row.doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(rows["row.text"]) == found["text_hash"])
+
+
+def _match_ends(rows: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """Starts of windows that stand earlier too, among the ``wanted`` ranges of each text."""
+
+    def windows(hashes: Column) -> Column:
+        each = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice(hashes, i + 1, F.lit(min_words))).alias("window"))
+        return F.flatten(F.transform("wanted", lambda r: F.transform(F.sequence(r["first"], r["last"]), each)))
+
+    compared = saved(
+        _inlined(rows.join(wanted, _same_text(rows, wanted)), ["doc_id", "text_hash"], _let(_word_hashes("row.text"), windows)),
+        "passage-windows",
     )
-    text_hash = F.xxhash64("text")
-    whole = docs.where("text is not null").select(
-        F.col("doc_id").alias("found_id"), text_hash.alias("found_hash"), F.lit(WHOLE).alias("start"), text_hash.alias("content")
+    owners = compared.groupBy("window").agg(F.min(_position("first")).alias("owner"), F.count("*").alias("copies")).where("copies > 1")
+    later = compared.join(owners, "window").where(_position("first") > F.col("owner"))
+    return later.select("doc_id", "text_hash", "first", F.col("first").alias("last"))
+
+
+def repeated_windows(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``text_hash`` and the ``ranges`` of window starts that stand earlier too.
+
+    ``rows`` holds each document as one struct, ``row``.
+    """
+    positions = saved(stretches(rows.select("row.doc_id", "row.text"), min_words), "passage-fingerprints")
+    firsts = positions.groupBy("fingerprint", "content").agg(
+        F.min(_position("first")).alias("owner"),
+        F.max(F.col("last") - F.col("first")).alias("more"),
+        F.max("recurs").alias("recurs"),
+        F.count("*").alias("copies"),
     )
-    compared = saved(parts.unionByName(whole), "passage-windows")
-    position = F.struct(F.col("found_id").isNull().alias("no_id"), "found_id", "found_hash", "start")
-    firsts = compared.groupBy("content").agg(F.min(position).alias("first_position"), F.count("*").alias("copies"))
-    later = compared.join(firsts.where("copies > 1"), "content").where(position > F.col("first_position"))
-    return later.groupBy("found_id", "found_hash").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    copied = firsts.where("copies > 1").select("fingerprint", "content", "owner")
+    whole = positions.join(copied, ["fingerprint", "content"]).where(_position("first") > F.col("owner"))
+    # Matches end in first copies that share a fingerprint with other words, or with themselves.
+    mixed = firsts.groupBy("fingerprint").agg(F.count("*").alias("contents"), F.max("recurs").alias("recurs"))
+    ends = firsts.join(mixed.where("contents > 1 or recurs").select("fingerprint"), "fingerprint")
+    reach = F.struct(F.col("owner.first").alias("first"), (F.col("owner.first") + F.col("more")).alias("last"))
+    wanted = ends.groupBy("owner.doc_id", "owner.text_hash").agg(F.collect_list(reach).alias("wanted"))
+    found = whole.select("doc_id", "text_hash", "first", "last").unionByName(_match_ends(rows, wanted, min_words))
+    return found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges"))
 
 
-def _without_windows(text: Column, starts: Column, min_words: int) -> Column:
-    """The text without the windows at ``starts`` (ascending), and the number of words cut."""
+def _without_windows(text: Column, ranges: Column, min_words: int) -> Column:
+    """The text without the windows that start in ``ranges`` (ascending), and the number of words cut."""
 
     def cut(both: Column) -> Column:
-        words, at = both["words"], both["starts"]
-        begins = F.filter(at, lambda x, i: (i == 0) | (x - F.get(at, i - 1) > min_words))
-        ends = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) - x > min_words))
+        words, at = both["words"], both["ranges"]
+        apart = lambda a, b: b["first"] - a["last"] > min_words
+        begins = F.filter(at, lambda r, i: (i == 0) | apart(F.get(at, i - 1), r))
+        ends = F.filter(at, lambda r, i: (i == F.size(at) - 1) | apart(r, F.get(at, i + 1)))
         edges = F.arrays_zip(
-            F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + min_words)).alias("from"),
-            F.concat(begins, F.array(F.size(words))).alias("to"),
+            F.concat(F.array(F.lit(0)), F.transform(ends, lambda r: r["last"] + min_words)).alias("from"),
+            F.concat(F.transform(begins, lambda r: r["first"]), F.array(F.size(words))).alias("to"),
         )
         kept = F.flatten(F.transform(edges, lambda e: F.slice(words, e["from"] + 1, e["to"] - e["from"])))
         return _let(kept, lambda k: F.struct(F.array_join(k, "").alias("text"), (F.size(words) - F.size(k)).alias("n")))
 
     # The first word takes the white space before it along.
     words = F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), F.lit(0))
-    n_words = F.regexp_count(text, F.lit(r"\S+"))
-    whole = F.when(n_words >= min_words, F.struct(F.lit("").alias("text"), n_words.alias("n"))).otherwise(
-        F.struct(text.alias("text"), F.lit(0).alias("n"))
-    )
-    parts = _let(F.struct(words.alias("words"), starts.alias("starts")), cut)
-    return F.when(starts.isNull(), F.struct(text.alias("text"), F.lit(0).alias("n"))).when(
-        F.get(starts, F.lit(0)) == WHOLE, whole
-    ).otherwise(parts)
+    parts = _let(F.struct(words.alias("words"), ranges.alias("ranges")), cut)
+    return F.when(ranges.isNull(), F.struct(text.alias("text"), F.lit(0).alias("n"))).otherwise(parts)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of passages cut from ``text``, and ``n_words_removed``.
 
-    All other columns stay as they are. A text that is all copy becomes empty.
+    All other columns stay as they are; one called ``n_words_removed`` is replaced. A text that
+    is all copy becomes empty.
     """
-    found = repeated_windows(docs.select("doc_id", "text"), min_words)
-    left = _without_windows(docs["text"], found["starts"], min_words)
-    others = [docs[c] for c in docs.columns if c not in ("text", "n_words_removed")]
-    joined = docs.join(found, _same_document(docs, found), "left").select(*others, left.alias("_left"))
-    columns = [F.col("_left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_words_removed"]
-    return joined.select(*columns, F.col("_left.n").alias("n_words_removed"))
+    rows = docs.select(F.struct("*").alias("row"))
+    found = repeated_windows(rows, min_words)
+    left = _without_windows(F.col("row.text"), found["ranges"], min_words)
+    joined = rows.join(found, _same_text(rows, found), "left").select("row", left.alias("left"))
+    columns = [F.col("left.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_words_removed"]
+    return joined.select(*columns, F.col("left.n").alias("n_words_removed"))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,11 +32,11 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 400
 ROUNDS = 3
-LONGEST_PIECE = 10
-#: Longer words are scored in parts of so many bytes; single bytes are pieces, so any cut works.
-PART_BYTES = 32
 SMOOTHING = 0.01
-_WORDS_AT_ONCE = 8192
+#: Sums are brought back to about 1 after so many bytes, so that long words do not underflow.
+RESCALED_BYTES = 32
+#: Sums held at once: words times bytes times languages.
+_CELLS = 4_000_000
 _TEXT_AT_ONCE = 8_000_000
 _FACTOR = np.uint64(0x100000001B3)
 
@@ -46,7 +46,7 @@ def letter_pieces(path: str | None = None) -> list[bytes]:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as f:
         pieces = [base64.b64decode(line.split()[0]) for line in f if line.strip()]
     letters = lambda piece: all(b >= 0x80 or 0x61 <= b <= 0x7A for b in piece.removeprefix(b" "))
-    return [p for p in pieces if len(p) <= LONGEST_PIECE and (len(p) == 1 or letters(p))]
+    return [p for p in pieces if len(p) == 1 or letters(p)]
 
 
 def _hash(columns: list[np.ndarray]) -> np.ndarray:
@@ -68,7 +68,7 @@ class PieceModel:
     @classmethod
     def uniform(cls, languages: list[str], pieces: list[bytes]) -> PieceModel:
         hashes, places = [], []
-        for n in range(1, LONGEST_PIECE + 1):
+        for n in range(1, max(map(len, pieces)) + 1):
             at = np.array([i for i, p in enumerate(pieces) if len(p) == n], np.int64)
             table = np.frombuffer(b"".join(pieces[i] for i in at), np.uint8).reshape(-1, n)
             hashed = _hash([table[:, i] for i in range(n)])
@@ -79,56 +79,84 @@ class PieceModel:
         probabilities[-1] = 0
         return cls(languages, hashes, places, probabilities)
 
-    def _pieces(self, table: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece that starts at each byte of each word."""
-        found, hashed = [], np.zeros(table.shape, np.uint64)
+    def _pieces(self, table: np.ndarray) -> dict[int, np.ndarray]:
+        """The piece of each length that starts at each byte of each word; lengths without any are left out."""
+        found, hashed = {}, np.zeros(table.shape, np.uint64)
         for n, (known, places) in enumerate(zip(self.hashes, self.places)):
             width = table.shape[1] - n
             if width <= 0:
                 break
             hashed = hashed[:, :width] * _FACTOR + table[:, n : n + width] + np.uint64(1)
-            if not len(known):
-                found.append(np.full(hashed.shape, -1))
-                continue
-            at = np.searchsorted(known, hashed).clip(max=len(known) - 1)
-            found.append(np.where(known[at] == hashed, places[at], -1))
+            if len(known):
+                at = np.searchsorted(known, hashed).clip(max=len(known) - 1)
+                same = known[at] == hashed
+                if same.any():
+                    found[n + 1] = np.where(same, places[at], -1)
         return found
 
-    def _forward(self, pieces: list[np.ndarray], rows: int, width: int) -> np.ndarray:
-        sums = np.zeros((width + 1, rows, len(self.languages)))
+    def _rescaled(self, sums: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """Bring sums of one scale back to about 1; returns the new log scale."""
+        top = sums.max(axis=0)
+        top[top == 0] = 1
+        sums /= top
+        return scale + np.log(top)
+
+    def _forward(self, pieces: dict[int, np.ndarray], known: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word's first bytes, over all segmentations, and its log scale."""
+        rows, width = shape
+        sums = np.zeros((width + 1, rows, known.shape[1]))
+        scales = np.zeros_like(sums)
+        scale = np.zeros(sums.shape[1:])
         sums[0] = 1
         for end in range(1, width + 1):
-            for n in range(1, min(len(pieces), end) + 1):
-                sums[end] += sums[end - n] * self.probabilities[pieces[n - 1][:, end - n]]
-        return sums
+            for n, piece in pieces.items():
+                if n <= end:
+                    sums[end] += sums[end - n] * known[piece[:, end - n]]
+            if end % RESCALED_BYTES == 0:
+                first = max(0, end - len(self.hashes))
+                scale = self._rescaled(sums[first : end + 1], scale)
+                scales[first:end] = scale
+            scales[end] = scale
+        return sums, scales
+
+    def _language_slices(self, table: np.ndarray) -> Iterator[slice]:
+        size = max(1, _CELLS // (table.size + 1))
+        return (slice(i, i + size) for i in range(0, len(self.languages), size))
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Log probability of each word under each language; empty words count nothing."""
         scores = np.zeros((len(words), len(self.languages)))
-        for of, table, lengths in _parts(words):
-            pieces = self._pieces(table)
-            sums = self._forward(pieces, len(table), table.shape[1])
-            np.add.at(scores, of, np.log(sums[lengths, np.arange(len(table))]))
+        for of, table, lengths in _tables(words):
+            pieces, place = self._pieces(table), (lengths, np.arange(len(table)))
+            for part in self._language_slices(table):
+                sums, scales = self._forward(pieces, self.probabilities[:, part], table.shape)
+                scores[of, part] = np.log(sums[place]) + scales[place]
         return scores
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece in ``counts`` (words by languages) of each word."""
         totals = np.zeros_like(self.probabilities)
-        for of, table, lengths in _parts(words):
-            rows, width = table.shape
-            pieces = self._pieces(table)
-            ahead = self._forward(pieces, rows, width)
-            behind = np.zeros_like(ahead)
-            behind[lengths, np.arange(rows)] = 1
-            weight = counts[of] / ahead[lengths, np.arange(rows)]
-            for start in range(width - 1, -1, -1):
-                for n in range(1, min(len(pieces), width - start) + 1):
-                    piece = pieces[n - 1][:, start]
-                    through = self.probabilities[piece] * behind[start + n]
-                    behind[start] += through
-                    used = ahead[start] * through * weight
-                    for i in range(len(self.languages)):
-                        totals[:, i] += np.bincount(piece % len(totals), used[:, i], len(totals))
+        for of, table, lengths in _tables(words):
+            pieces, place = self._pieces(table), (lengths, np.arange(len(table)))
+            for part in self._language_slices(table):
+                known = self.probabilities[:, part]
+                ahead, scales = self._forward(pieces, known, table.shape)
+                whole = np.log(ahead[place]) + scales[place]
+                behind = np.zeros_like(ahead)
+                behind[place] = 1
+                scale = np.zeros_like(whole)
+                for start in range(table.shape[1] - 1, -1, -1):
+                    weight = counts[of, part] * ahead[start] * np.exp(np.minimum(scales[start] + scale - whole, 700))
+                    for n, pieces_of_length in pieces.items():
+                        if start + n > table.shape[1]:
+                            continue
+                        piece = pieces_of_length[:, start]
+                        through = known[piece] * behind[start + n]
+                        behind[start] += through
+                        known_here = piece >= 0
+                        np.add.at(totals[:, part], piece[known_here], (through * weight)[known_here])
+                    if start % RESCALED_BYTES == 0:
+                        scale = self._rescaled(behind[start : start + len(self.hashes) + 1], scale)
         return totals
 
     def with_counts(self, totals: np.ndarray) -> PieceModel:
@@ -137,22 +165,24 @@ class PieceModel:
         return PieceModel(self.languages, self.hashes, self.places, smoothed / smoothed.sum(axis=0))
 
 
-def _parts(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words with a leading space, cut into parts: word index, bytes as a table, lengths."""
+def _tables(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of like length with a leading space: their index, bytes as a table, and lengths."""
     spaced = pc.binary_join_element_wise(pa.scalar(" "), words, "")
     ends = np.frombuffer(spaced.buffers()[1], np.int32)[spaced.offset : spaced.offset + len(spaced) + 1].astype(np.int64)
-    data = np.r_[np.frombuffer(spaced.buffers()[2] or b"", np.uint8), np.zeros(PART_BYTES, np.uint8)]
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)
     sizes = np.diff(ends)
-    parts = np.where(sizes > 1, -(-sizes // PART_BYTES), 0)
-    of = np.repeat(np.arange(len(words)), parts)
-    place = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = ends[of] + place * PART_BYTES
-    lengths = np.minimum(sizes[of] - place * PART_BYTES, PART_BYTES)
-    order = np.argsort(lengths, kind="stable")
-    for i in range(0, len(order), _WORDS_AT_ONCE):
-        rows = order[i : i + _WORDS_AT_ONCE]
-        width = int(lengths[rows[-1]])
-        yield of[rows], data[starts[rows][:, None] + np.arange(width)], lengths[rows]
+    order = np.argsort(sizes, kind="stable")
+    order = order[sizes[order] > 1]
+    at = 0
+    while at < len(order):
+        # Up to twice the shortest length, and no more cells than fit.
+        shortest = int(sizes[order[at]])
+        stop = at + min(_CELLS // (8 * shortest) + 1, int(np.searchsorted(sizes[order[at:]], 2 * shortest, side="right")))
+        rows = order[at:stop]
+        width = int(sizes[rows[-1]])
+        places = np.minimum(ends[rows][:, None] + np.arange(width), len(data) - 1)
+        yield rows, np.where(np.arange(width) < sizes[rows][:, None], data[places], 0).astype(np.uint8), sizes[rows]
+        at = stop
 
 
 def _split_words(texts: pa.Array) -> pa.ListArray:

@@ -22,8 +22,8 @@ from blotter.llm.structure import LINE_FEATURES, SYMBOLS, line_features
 from blotter.sources.tables import load_table
 
 SAMPLE_PER_LABEL = 1_500
-#: Lines of one sampled document that the field is fitted on; all lines are labelled later.
-SAMPLE_LINES = 200
+#: Longer documents are fitted in runs of so many lines; every line counts.
+RUN_LINES = 200
 ROUNDS = 150
 CONTENT_SHARE = 0.5
 REPEAT_WINDOW = 8
@@ -43,15 +43,17 @@ class LineField:
 
     def fit(self, sequences: list[np.ndarray], labels: list[int]) -> LineField:
         """Maximise the penalised likelihood of the sequences by gradient steps."""
-        order = sorted((i for i, s in enumerate(sequences) if len(s)), key=lambda i: -len(sequences[i]))
-        if len({labels[i] for i in order}) < 2:
+        runs = [(s[a : a + RUN_LINES], len(s), label) for s, label in zip(sequences, labels) for a in range(0, len(s), RUN_LINES)]
+        runs.sort(key=lambda run: -len(run[0]))
+        if len({label for _, _, label in runs}) < 2:
             return self
-        sizes = np.array([len(sequences[i]) for i in order])
-        table = np.zeros((sizes[0], len(order), len(LINE_FEATURES)))
-        for column, i in enumerate(order):
-            table[: len(sequences[i]), column] = sequences[i]
-        truth = np.array([labels[i] for i in order])
-        weight = 1 / sizes / len(sizes)  # long and short documents weigh the same
+        sizes = np.array([len(lines) for lines, _, _ in runs])
+        table = np.zeros((sizes[0], len(runs), len(LINE_FEATURES)))
+        for column, (lines, _, _) in enumerate(runs):
+            table[: len(lines), column] = lines
+        truth = np.array([label for _, _, label in runs])
+        # Long and short documents weigh the same.
+        weight = 1 / np.array([n for _, n, _ in runs]) / sum(len(s) > 0 for s in sequences)
         gold = np.eye(2)[truth] * weight[:, None]
         active = [int((sizes > t).sum()) for t in range(sizes[0])]
         wanted_emission = sum(table[t, :n].T @ gold[:n] for t, n in enumerate(active))
@@ -95,9 +97,12 @@ class LineField:
     def labels(self, features: np.ndarray) -> np.ndarray:
         """The likeliest labels of one document's lines; ties go to content."""
         (stay0, to1), (to0, stay1) = self.transition.tolist()
-        bad = good = 0.0
-        from_good = []
-        for e0, e1 in (features @ self.emission).tolist():
+        scores = (features @ self.emission).tolist()
+        if not scores:
+            return np.zeros(0, np.int8)
+        bad, good = scores[0]
+        from_good = [(False, False)]
+        for e0, e1 in scores[1:]:
             into_bad, into_good = good + to0 >= bad + stay0, good + stay1 >= bad + to1
             from_good.append((into_bad, into_good))
             bad, good = e0 + (good + to0 if into_bad else bad + stay0), e1 + (good + stay1 if into_good else bad + to1)
@@ -146,7 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(t.as_py())[0][:SAMPLE_LINES].ravel().tolist() for t in texts], pa.list_(pa.float64()))
+        return pa.array([line_features(t.as_py())[0].ravel().tolist() for t in texts], pa.list_(pa.float64()))
 
     rows = sample.select("label", features(F.col("text")).alias("features")).toArrow()
     sequences = [np.array(x, np.float64).reshape(-1, len(LINE_FEATURES)) for x in rows["features"].to_pylist()]

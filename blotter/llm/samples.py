@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Samples hold the labels with the most documents, at most so many.
-MOST_LABELS = 200
-
 
 def fold_of(doc_id: str, folds: int):
     """The document's fold: CRC-32 of its id as text, modulo ``folds``; null ids have none."""
@@ -25,13 +22,12 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, per_label: int) -> Dat
     known = labelled.where("doc_id is not null and label is not null").select(
         "doc_id", "label", F.pmod(F.xxhash64("doc_id"), F.lit(2**40)).alias("spread")
     )
-    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MOST_LABELS).collect()
-    if not sizes:
-        return docs.select("doc_id", "text").join(known.select("doc_id", "label"), "doc_id").limit(0)
-    highest = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], min(2**40, 2**40 * 3 * per_label // r["count"]))])
+    share = F.least(F.lit(2**40), F.floor(F.lit(2**40) * F.lit(3 * per_label) / F.count("*"))).alias("highest")
+    sizes = known.groupBy("label").agg(share)
     place = F.row_number().over(Window.partitionBy("label").orderBy("spread", "doc_id"))
     chosen = (
-        known.where(F.col("spread") < highest[F.col("label")])
+        known.join(sizes, "label")
+        .where(F.col("spread") < F.col("highest"))
         .withColumn("place", place)
         .where(F.col("place") <= per_label)
         .select("doc_id", "label")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -139,16 +140,58 @@ def test_word_probability_sums_over_all_segmentations(spark):
     def total(word: bytes) -> np.ndarray:
         sums = [np.ones(2)]
         for end in range(1, len(word) + 1):
-            sums.append(sum((sums[s] * pieces[word[s:end]] for s in range(max(0, end - 10), end) if word[s:end] in pieces), np.zeros(2)))
+            sums.append(sum((sums[s] * pieces[word[s:end]] for s in range(end) if word[s:end] in pieces), np.zeros(2)))
         return np.log(sums[-1])
 
-    words = ["water", "straße", "a"]
+    longest = max((p for p in pieces if p.isascii()), key=len).decode().strip()
+    assert len(longest) > 14
+    words = ["water", "straße", "a", longest, "morning" * 14]
     assert np.allclose(model.word_scores(pa.array(words)), [total(f" {w}".encode()) for w in words])
     unseen = [prose(random.Random(1000 + i), lang, 30) for i, lang in enumerate(["en", "de"] * 20)]
     assert language.predict(model, pa.array(unseen))[0] == ["en", "de"] * 20
     assert language.predict(model, pa.array([None, "12 ?"]))[0] == ["und", "und"]
 
 
+def test_very_long_words_and_many_languages(spark):
+    # Made-up languages, each with a word of its own.
+    names = [f"l{i:03}" for i in range(201)]
+    rows = [(i, f"{chr(97 + i % 26)}{chr(97 + i // 26)}qx " * 20, name) for i, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert model.languages == names
+    assert language.predict(model, pa.array([r[1] for r in rows[:30]]))[0] == names[:30]
+    part, whole = model.word_scores(pa.array(["z" * 1_000, "z" * 3_000]))
+    assert np.isfinite(whole).all() and np.allclose(whole / part, 3, rtol=0.05)
+    counts = model.expected_counts(pa.array(["z" * 500]), np.ones((1, len(names))))
+    sizes = np.array([len(p) for p in language.letter_pieces()] + [0])
+    assert np.allclose(sizes @ counts, 501)
+
+
+def test_line_labels_are_the_likeliest_of_all():
+    rng = np.random.default_rng(15)
+    for _ in range(200):
+        field = quality_rules.LineField()
+        field.emission, field.transition = rng.normal(size=field.emission.shape), rng.normal(size=(2, 2)) * 2
+        lines = rng.normal(size=(rng.integers(1, 8), len(field.emission)))
+        scores = lines @ field.emission
+
+        def total(labels):
+            return sum(scores[i, x] for i, x in enumerate(labels)) + sum(field.transition[a, b] for a, b in zip(labels, labels[1:]))
+
+        assert tuple(field.labels(lines)) == max(product((0, 1), repeat=len(lines)), key=total)
+
+
+def test_lines_late_in_a_document_are_learnt():
+    rng = np.random.default_rng(16)
+    columns = len(quality_rules.LINE_FEATURES)
+    # Boilerplate, made up for the test, stands after 300 lines that both labels share.
+    shared = lambda: np.c_[np.ones(300), np.zeros((300, columns - 1))]
+    late = lambda bad: np.c_[np.ones(100), np.full(100, 4.0 * bad), np.zeros((100, columns - 2))]
+    sequences = [np.r_[shared(), late(i % 2)] + rng.normal(size=(400, columns)) * 0.01 for i in range(20)]
+    field = quality_rules.LineField().fit(sequences, [1 - i % 2 for i in range(20)])
+    assert field.labels(late(1)).mean() < 0.1 and field.labels(late(0)).mean() > 0.5
+
+
 def test_licence_phrases_and_templates():
     automaton = licences.LicenceAutomaton(licences.PHRASES, licences.TEMPLATES)
     rng = random.Random(9)

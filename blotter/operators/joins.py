@@ -11,7 +11,8 @@ match, duplicate keys fan out); only the physical plan differs.
   joins, through a shuffle.
 * ``sort_merge`` / ``shuffle_hash``: hint the shuffle join of that kind.
 * ``repartition``: hash both sides into ``partitions`` partitions by the key first, then
-  join them with a shuffled hash join, one exchange per side.
+  join them with a shuffled hash join, one exchange per side. Keys with many rows on the left are
+  found first and spread over several partitions, and only their matches are copied there.
 
 A nested-loop strategy is deliberately absent: an equi-join never needs every pair.
 """
@@ -38,6 +39,31 @@ def is_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES)
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
+def _spread_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int, how: str) -> DataFrame:
+    """Join in ``partitions`` tasks of about equal size, however the keys are distributed.
+
+    A key is heavy when it has more than an eighth of a partition's fair share of the left rows,
+    so there are at most eight heavy keys per partition. Their rows are told apart by a hash of
+    the whole row, which is the same when a lost task is repeated; rows that are equal in every
+    column stay together.
+    """
+    if how not in ("inner", "left", "left_outer", "leftouter", "left_semi", "left_anti", "semi", "anti"):
+        raise ValueError("the repartition strategy keeps the left side; it cannot add unmatched right rows")
+    pieces = 8 * partitions
+    counts = left.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    share, name = max(total / pieces, 1), "piece"
+    while name in left.columns or name in right.columns:
+        name += "_"
+    heavy = F.broadcast(counts.where(F.col("rows") > share).select(*keys, F.ceil(F.col("rows") / share).cast("int").alias(name)))
+    own = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.coalesce(F.col(name), F.lit(1))).cast("int")
+    spread = left.join(heavy, keys, "left").withColumn(name, own)
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(name), F.lit(1)) - 1))
+    copied = right.join(heavy, keys, "left").withColumn(name, copies)
+    by = [*keys, name]
+    return spread.repartition(partitions, *by).join(copied.repartition(partitions, *by).hint("shuffle_hash"), by, how).drop(name)
+
+
 def join(
     left: DataFrame,
     right: DataFrame,
@@ -65,5 +91,4 @@ def join(
         raise ValueError("the repartition strategy needs key column names")
     keys = [on] if isinstance(on, str) else list(on)
     n = partitions or left.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    n = int(n)
-    return left.repartition(n, *keys).join(right.repartition(n, *keys).hint("shuffle_hash"), keys, how)
+    return _spread_join(left, right, keys, int(n), how)

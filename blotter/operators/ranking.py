@@ -52,13 +52,18 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], value: str, pick: str = "mi
     return df.groupBy(*keys).agg(agg(value).alias(value))
 
 
-def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "number") -> DataFrame:
+def number_rows(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], name: str = "number", counts: str | None = None
+) -> DataFrame:
     """Number all rows 1, 2, ... inside groups of any size; a column called ``name`` is replaced.
 
     The rows are range-partitioned by group and order, so a large group spreads over many
     tasks. A row's number is its place in its partition plus the group's rows in the partitions
     before it. The sorted rows are saved first, so both come from the same partitions even when
     executors are lost in between. Rows that tie take their numbers in any order.
+
+    With ``counts``, a column that says how many rows each row stands for, a row gets the number
+    of its last one.
     """
     keys = [F.col(c) for c in partition_by]
     ranged = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
@@ -69,16 +74,18 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
             group.alias("group"),
             F.spark_partition_id().alias("part"),
             F.monotonically_increasing_id().alias("place"),
+            (F.col(counts) if counts else F.lit(1)).cast("long").alias("size"),
         ),
         "numbered-rows",
     )
     earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
         placed.groupBy("group", "part")
-        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.min("place").alias("first"), F.sum("size").alias("rows"))
         .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
     )
-    number = (F.col("before") + F.col("place") - F.col("first") + 1).alias("number")
+    inside = F.sum("size").over(Window.partitionBy("group", "part").orderBy("place")) if counts else F.col("place") - F.col("first") + 1
+    number = (F.col("before") + inside).alias("number")
     numbered = placed.join(parts, ["group", "part"]).select("row", number)
     kept = [F.col("row")[c].alias(c) for c in df.columns if c != name]
     return numbered.select(*kept, F.col("number").alias(name))

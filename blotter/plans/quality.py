@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_date, valid_time_of_day
 from blotter.operators.joins import join
+from blotter.operators.ranking import number_rows
 from blotter.schemas import REPORT_NAMES, REPORT_SCHEMA, REPORT_TABLES
 from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table
 from blotter.workspace import list_folders, path_exists, rename, run_folder
 
+#: Running numbers that one task writes out for rows that agree in date and number.
+NUMBERS_AT_ONCE = 100_000
+
 
 def report_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, repeats included."""
@@ -205,6 +209,27 @@ def area_name_consistency(reports: DataFrame) -> DataFrame:
     return pairs.withColumn("names_for_area", names)
 
 
+def report_numbers_by_area(reports: DataFrame) -> DataFrame:
+    """Every report's running number within its area, in filing order.
+
+    Rows go by filing date (unreadable ones last), then by report number. Rows that agree in
+    both are counted first, so neither a busy area nor a number filed very often lands in one task.
+    """
+    filed = reports.select("area", calendar_date("date_rptd").alias("filed"), "dr_no")
+    counts = filed.groupBy("area", "filed", "dr_no").agg(F.count(F.lit(1)).alias("rows"))
+    numbered = number_rows(counts, ["area"], [F.asc_nulls_last("filed"), F.asc("dr_no")], "last", counts="rows")
+    first = F.col("last") - F.col("rows") + 1
+    # Long runs are cut up and shared out before they are written out row by row.
+    cut = numbered.withColumn("start", F.explode(F.sequence(first, F.col("last"), F.lit(NUMBERS_AT_ONCE)))).repartition("area", "start")
+    number = F.explode(F.sequence("start", F.least(F.col("last"), F.col("start") + NUMBERS_AT_ONCE - 1)))
+    return cut.select("area", number.alias("number"), "filed", "dr_no")
+
+
+def report_numbers_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A running number per area for every report."""
+    return report_numbers_by_area(load_reports(spark, tables_dir))
+
+
 def report_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each report table."""
     return report_row_counts({name: load_table(spark, tables_dir, name) for name in REPORT_TABLES})
@@ -246,6 +271,14 @@ FROM {_DUCK_REPORTS} GROUP BY area, area_name
 """
 
 
+REPORT_NUMBERS_BY_AREA_DUCKDB = """
+SELECT area, row_number() OVER (PARTITION BY area ORDER BY filed NULLS LAST, dr_no) AS number, filed, dr_no
+FROM (SELECT area, dr_no, CASE WHEN regexp_full_match(split_part(date_rptd, ' ', 1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN try_strptime(split_part(date_rptd, ' ', 1), '%m/%d/%Y')::DATE END AS filed
+      FROM (SELECT * FROM incidents_2010s UNION ALL SELECT * FROM incidents_2020s))
+"""
+
+
 def _duck_day(col: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match(split_part({col}, ' ', 1), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "

@@ -35,7 +35,7 @@ INSIDE_PERCENT = 50
 PER_LANGUAGE = 2_000
 SCALE = 1_000_000
 #: Text that one sorted run of counts is made from, unless a single document is longer.
-RUN_BYTES = 8_000_000
+RUN_BYTES = 3_000_000
 
 _WORD, _SPACE, _CUT = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -59,27 +59,27 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, piece, np.searchsorted(ends[1:] - ends[0], starts, side="right")
 
 
-def _sorted_run(texts: pa.Array, langs: pa.Array, max_words: int) -> pa.RecordBatch:
-    """The phrases of some texts with their counts, in the order of the phrases."""
+def _sorted_runs(texts: pa.Array, langs: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of some texts with their counts, one run per length, in the order of the phrases."""
     words, piece, doc = _words(texts)
     coded = langs.dictionary_encode()
     lang = coded.indices.to_numpy()[doc]
+
+    def run(phrases: pa.Array, lang: np.ndarray) -> pa.RecordBatch:
+        table = pa.table({"phrase": phrases, "lang": lang})
+        counts = table.group_by(["phrase", "lang"], use_threads=False).aggregate([([], "count_all")]).sort_by("phrase").combine_chunks()
+        phrase, of, n = (counts[c].combine_chunks() for c in ("phrase", "lang", "count_all"))
+        return pa.record_batch([phrase.cast(pa.string()), coded.dictionary.take(of), n], names=["phrase", "lang", "n"])
+
     # The empty phrase counts all words.
-    phrases, of = [pa.array([""] * len(words), pa.large_string()), words], [lang, lang]
-    longer = words
-    for n in range(1, max_words):
-        longer = pc.binary_join_element_wise(longer[:-1], words[n:], pa.scalar(" ", words.type)) if len(longer) else longer
-        whole = piece[: len(longer)] == piece[n:]
-        phrases.append(longer.filter(pa.array(whole)))
-        of.append(lang[: len(longer)][whole])
-    table = pa.table({"phrase": pa.concat_arrays(phrases), "lang": np.concatenate(of)})
-    counts = table.group_by(["phrase", "lang"], use_threads=False).aggregate([([], "count_all")]).sort_by("phrase").combine_chunks()
-    columns = [
-        counts["phrase"].combine_chunks().cast(pa.string()),
-        coded.dictionary.take(counts["lang"].combine_chunks()),
-        counts["count_all"].combine_chunks(),
-    ]
-    return pa.record_batch(columns, names=["phrase", "lang", "n"])
+    sizes = np.bincount(lang, minlength=len(coded.dictionary))
+    yield pa.record_batch([pa.array([""] * len(sizes)), coded.dictionary, pa.array(sizes)], names=["phrase", "lang", "n"])
+    phrases = words
+    for n in range(max_words):
+        if n and len(phrases):
+            phrases = pc.binary_join_element_wise(phrases[:-1], words[n:], pa.scalar(" ", words.type))
+        whole = piece[: len(phrases)] == piece[n:]
+        yield run(phrases.filter(pa.array(whole)), lang[: len(phrases)][whole])
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, run_bytes: int = RUN_BYTES) -> DataFrame:
@@ -103,8 +103,8 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, run_bytes: int =
     def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held:
             table = pa.Table.from_batches(held)
-            run = _sorted_run(*(table.column(i).combine_chunks() for i in range(2)), max_words)
-            yield from (run.slice(i, 50_000) for i in range(0, run.num_rows, 50_000))
+            for run in _sorted_runs(*(table.column(i).combine_chunks() for i in range(2)), max_words):
+                yield from (run.slice(i, 50_000) for i in range(0, run.num_rows, 50_000))
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     parts = docs.select("text", lang.alias("lang")).mapInArrow(runs, "phrase string, lang string, n long")

@@ -28,7 +28,6 @@ from blotter.workspace import saved
 
 MIN_WORDS = 50
 FINGERPRINT_WORDS = 8
-GRAM_PICKS = (2, 5, 7)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,9 +68,7 @@ def stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     reach = min_words - size + 1
 
     def found(hashes: Column) -> Column:
-        # Some of the words are enough to tell most grams apart.
-        picked = [i for i in GRAM_PICKS if i < size]
-        gram = lambda word, i: F.xxhash64(word, *[F.get(hashes, i + step) for step in picked])
+        gram = lambda pairs: F.transform(pairs, lambda pair, i: F.xxhash64(pair, *[F.get(pairs, i + n) for n in range(2, size - 1, 2)]))
         windows = F.size(hashes) - min_words + 1
 
         def listed(both: Column) -> Column:
@@ -93,7 +90,8 @@ def stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             ends = lambda f: F.concat(F.slice(f, 2, F.size(f) - 1), F.array(windows))
             return _let(firsts, lambda f: F.zip_with(f, ends(f), lambda first, after: stretch(first, after - 1)))
 
-        both = _let(F.transform(hashes, gram), lambda g: F.struct(_least_of(g, reach).alias("minima"), g.alias("grams")))
+        pairs = F.transform(hashes, lambda word, i: F.xxhash64(word, F.get(hashes, i + 1)))
+        both = _let(_let(pairs, gram), lambda g: F.struct(_least_of(g, reach).alias("minima"), g.alias("grams")))
         return F.when(windows > 0, _let(both, listed))
 
     return _inlined(docs, ["doc_id", F.xxhash64("text").alias("text_hash")], _let(_word_hashes("text"), found))

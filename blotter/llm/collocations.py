@@ -35,7 +35,7 @@ INSIDE_PERCENT = 50
 PER_LANGUAGE = 2_000
 SCALE = 1_000_000
 #: Text that one sorted run of counts is made from, unless a single document is longer.
-RUN_BYTES = 3_000_000
+RUN_BYTES = 5_000_000
 
 _WORD, _SPACE, _CUT = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -65,15 +65,19 @@ def _sorted_runs(texts: pa.Array, langs: pa.Array, max_words: int) -> Iterator[p
     coded = langs.dictionary_encode()
     lang = coded.indices.to_numpy()[doc]
 
+    def keyed(phrase: pa.Array, lang: pa.Array, n: pa.Array) -> pa.RecordBatch:
+        # One text for both takes less room on the way; phrases hold no tab.
+        return pa.record_batch([pc.binary_join_element_wise(phrase, lang, "\t"), n], names=["key", "n"])
+
     def run(phrases: pa.Array, lang: np.ndarray) -> pa.RecordBatch:
         table = pa.table({"phrase": phrases, "lang": lang})
         counts = table.group_by(["phrase", "lang"], use_threads=False).aggregate([([], "count_all")]).sort_by("phrase").combine_chunks()
         phrase, of, n = (counts[c].combine_chunks() for c in ("phrase", "lang", "count_all"))
-        return pa.record_batch([phrase.cast(pa.string()), coded.dictionary.take(of), n], names=["phrase", "lang", "n"])
+        return keyed(phrase.cast(pa.string()), coded.dictionary.take(of), n)
 
     # The empty phrase counts all words.
     sizes = np.bincount(lang, minlength=len(coded.dictionary))
-    yield pa.record_batch([pa.array([""] * len(sizes)), coded.dictionary, pa.array(sizes)], names=["phrase", "lang", "n"])
+    yield keyed(pa.array([""] * len(sizes)), coded.dictionary, pa.array(sizes))
     phrases = words
     for n in range(max_words):
         if n and len(phrases):
@@ -107,9 +111,11 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, run_bytes: int =
                 yield from (run.slice(i, 50_000) for i in range(0, run.num_rows, 50_000))
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    parts = docs.select("text", lang.alias("lang")).mapInArrow(runs, "phrase string, lang string, n long")
+    parts = docs.select("text", lang.alias("lang")).mapInArrow(runs, "key string, n long")
     # Sent as sorted runs: neighbours that begin alike take little room.
-    return parts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = parts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\t", 1)
+    return counts.select(F.substring("key", F.length(phrase) + 2, F.length("key")).alias("lang"), phrase.alias("phrase"), "n")
 
 
 def _exact(count: str):

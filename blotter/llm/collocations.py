@@ -7,7 +7,10 @@ phrase are left out.
 
 Counting follows the external sort of n-gram estimation: each task counts blocks of text and
 passes on runs of counts sorted by phrase, which are then added up. Rare phrases go, since no
-part of a frequent phrase is rarer than the phrase. The counts left are read in two orders: sorted by
+part of a frequent phrase is rarer than the phrase. For the same reason words are counted first,
+and longer phrases only where both of their shorter parts may be frequent. A set of bits of bounded
+size tells which may be; what it lets through is counted in full, so it never changes a result.
+The counts left are read in two orders: sorted by
 the first part of a cut and by the rest, each order meets the sorted counts of the parts in a
 merge join, and so do phrases and the longer ones around them. No table of counts is held in memory.
 
@@ -18,10 +21,13 @@ in the ranking go to the more frequent phrase, then to the first in byte order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +42,11 @@ PER_LANGUAGE = 2_000
 SCALE = 1_000_000
 #: Text that one sorted run of counts is made from, unless a single document is longer.
 RUN_BYTES = 3_000_000
+#: Bits for each frequent phrase, and the most that are sent to the workers: 2**28 are 32 MB.
+MARKS_PER_PHRASE = 16
+MOST_MARK_BITS = 28
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _WORD, _SPACE, _CUT = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(b" \t")] = _SPACE
@@ -59,8 +69,47 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, piece, np.searchsorted(ends[1:] - ends[0], starts, side="right")
 
 
-def _sorted_runs(texts: pa.Array, langs: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of some texts with their counts, one run per length, in the order of the phrases."""
+def _hashes(words: pa.Array, size: int) -> np.ndarray:
+    """The hash of every ``size`` words in a row."""
+    coded = words.dictionary_encode()
+    known = np.array([crc32(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()], np.uint64)
+    each = known[coded.indices.to_numpy()] if len(words) else known
+    several = each[: max(len(each) - size + 1, 0)]
+    for i in range(1, size):
+        several = several * _SPREAD + each[i : i + len(several)]
+    return several * _SPREAD
+
+
+class _Marks:
+    """A set of phrases as bits at the places their hashes give: it may hold more phrases, never fewer."""
+
+    def __init__(self, phrases: DataFrame, size: int) -> None:
+        self.size = size
+        bits = min(max((MARKS_PER_PHRASE * phrases.count()).bit_length(), 6), MOST_MARK_BITS)
+        self.shift = np.uint64(64 - bits)
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = pc.split_pattern(batch.column(0), " ").flatten()
+                slot, bit = self._place(_hashes(words, size)[::size])
+                yield pa.record_batch([slot.astype(np.int64), (np.uint64(1) << bit).view(np.int64)], names=["slot", "bits"])
+
+        rows = phrases.select("phrase").mapInArrow(places, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(2 ** (bits - 6), np.uint64)
+        self.bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+
+    def _place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = hashes >> self.shift
+        return place >> np.uint64(6), place & np.uint64(63)
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """For every ``size`` words in a row, whether they may be in the set."""
+        slot, bit = self._place(_hashes(words, self.size))
+        return (self.bits[slot] >> bit & np.uint64(1)).astype(bool)
+
+
+def _sorted_runs(texts: pa.Array, langs: pa.Array, size: int, shorter: _Marks | None) -> Iterator[pa.RecordBatch]:
+    """The phrases of ``size`` words in some texts with their counts, in the order of the phrases."""
     words, piece, doc = _words(texts)
     coded = langs.dictionary_encode()
     lang = coded.indices.to_numpy()[doc]
@@ -69,55 +118,70 @@ def _sorted_runs(texts: pa.Array, langs: pa.Array, max_words: int) -> Iterator[p
         # One text for both takes less room on the way; phrases hold no tab.
         return pa.record_batch([pc.binary_join_element_wise(phrase, lang, "\t"), n], names=["key", "n"])
 
-    def run(phrases: pa.Array, lang: np.ndarray) -> pa.RecordBatch:
-        table = pa.table({"phrase": phrases, "lang": lang})
-        counts = table.group_by(["phrase", "lang"], use_threads=False).aggregate([([], "count_all")]).sort_by("phrase").combine_chunks()
-        phrase, of, n = (counts[c].combine_chunks() for c in ("phrase", "lang", "count_all"))
-        return keyed(phrase.cast(pa.string()), coded.dictionary.take(of), n)
-
-    # The empty phrase counts all words.
-    sizes = np.bincount(lang, minlength=len(coded.dictionary))
-    yield keyed(pa.array([""] * len(sizes)), coded.dictionary, pa.array(sizes))
-    phrases = words
-    for n in range(max_words):
-        if n and len(phrases):
-            phrases = pc.binary_join_element_wise(phrases[:-1], words[n:], pa.scalar(" ", words.type))
-        whole = piece[: len(phrases)] == piece[n:]
-        yield run(phrases.filter(pa.array(whole)), lang[: len(phrases)][whole])
-
-
-def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """``lang``, ``phrase`` and its number of places ``n``; the empty phrase counts all words."""
+    if size == 1:
+        # The empty phrase counts all words.
+        sizes = np.bincount(lang, minlength=len(coded.dictionary))
+        yield keyed(pa.array([""] * len(sizes)), coded.dictionary, pa.array(sizes))
+    many = max(len(words) - size + 1, 0)
+    starts = np.flatnonzero(piece[:many] == piece[size - 1 : size - 1 + many])
+    if shorter is not None:
+        common = shorter.among(words)
+        starts = starts[common[starts] & common[starts + 1]]
+    phrases = pc.binary_join_element_wise(*[words.take(pa.array(starts + i)) for i in range(size)], pa.scalar(" ", words.type))
+    table = pa.table({"phrase": phrases, "lang": lang[starts]})
+    counts = table.group_by(["phrase", "lang"], use_threads=False).aggregate([([], "count_all")]).sort_by("phrase").combine_chunks()
+    phrase, of, n = (counts[c].combine_chunks() for c in ("phrase", "lang", "count_all"))
+    yield keyed(phrase.cast(pa.string()), coded.dictionary.take(of), n)
+
+
+def _counts_of_size(texts: DataFrame, size: int, shorter: Broadcast | None, run_bytes: int) -> DataFrame:
+    """``lang``, ``phrase`` and count ``n`` of phrases whose parts may be in ``shorter``."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        total = 0
         for batch in batches:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False))
             cuts = [0, *(np.flatnonzero(np.diff(sizes // run_bytes)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:
                     held.append(batch.slice(a, b - a))
-                    size += int(sizes[b - 1] - (sizes[a - 1] if a else 0))
-                if size >= run_bytes:
+                    total += int(sizes[b - 1] - (sizes[a - 1] if a else 0))
+                if total >= run_bytes:
                     yield from counted(held)
-                    held, size = [], 0
+                    held, total = [], 0
         yield from counted(held)
 
     def counted(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held:
             table = pa.Table.from_batches(held)
-            for run in _sorted_runs(*(table.column(i).combine_chunks() for i in range(2)), max_words):
+            columns = (table.column(i).combine_chunks() for i in range(2))
+            for run in _sorted_runs(*columns, size, shorter and shorter.value):
                 yield from (run.slice(i, 50_000) for i in range(0, run.num_rows, 50_000))
 
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    parts = docs.select("text", lang.alias("lang")).mapInArrow(runs, "key string, n long")
     # Sent as sorted runs: neighbours that begin alike take little room.
-    counts = parts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(runs, "key string, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     phrase = F.substring_index("key", "\t", 1)
     return counts.select(F.substring("key", F.length(phrase) + 2, F.length("key")).alias("lang"), phrase.alias("phrase"), "n")
 
 
+def phrase_counts(
+    docs: DataFrame, max_words: int = MAX_WORDS, fewest_uses: int = FEWEST_USES, run_bytes: int = RUN_BYTES
+) -> DataFrame:
+    """``lang``, ``phrase`` and its number of places ``n``, if there are ``fewest_uses`` or more.
+
+    The empty phrase counts all words. Every length is counted in a pass of its own.
+    """
+    texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
+    listed, shorter = [], None
+    for size in range(1, max_words + 1):
+        counts = _counts_of_size(texts, size, shorter, run_bytes)
+        listed.append(saved(counts.where((F.col("n") >= fewest_uses) | (F.col("phrase") == "")), "phrase-counts"))
+        if size < max_words:
+            shorter = docs.sparkSession.sparkContext.broadcast(_Marks(listed[-1].where("phrase <> ''"), size))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def _exact(count: str):
     return F.col(count).cast("decimal(14,0)")
 
@@ -134,8 +198,7 @@ def collocations(
 
     ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest cut, ``n`` all words.
     """
-    every = phrase_counts(docs, max_words, run_bytes)
-    counts = saved(every.where((F.col("n") >= fewest_uses) | (F.col("phrase") == "")), "phrase-counts")
+    counts = phrase_counts(docs, max_words, fewest_uses, run_bytes)
     totals = counts.where("phrase = ''").select("lang", "n")
     known = counts.where("phrase <> ''").select("lang", F.col("phrase").alias("part"), F.col("n").alias("uses"))
     candidates = known.select("lang", F.col("part").alias("phrase"), F.col("uses").alias("a"), F.split("part", " ").alias("words")).where(

@@ -24,17 +24,21 @@ from blotter.plans import (
     enriched,
     exports,
     income,
+    maps,
     mocodes,
     models,
     peaks,
     quality,
     stations,
+    streets,
     trends,
 )
 from blotter.streaming import reports as report_streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reports_enriched": enriched.reports_enriched_job,
+    "street_name_misspellings": streets.street_name_misspellings_job,
+    "reports_by_place": maps.reports_by_place,
     "report_status_history": quality.report_status_history_job,
     "monthly_area_forecast": trends.monthly_area_forecast_job,
     "hotspots_from_stations": models.hotspots_from_stations_job,

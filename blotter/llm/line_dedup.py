@@ -19,6 +19,7 @@ Everything runs in DataFrame functions, and no step pairs the copies of a passag
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,9 +117,14 @@ def _match_ends(rows: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
         _inlined(rows.join(wanted, _same_text(rows, wanted)), ["doc_id", "text_hash"], _let(_word_hashes("row.text"), windows)),
         "passage-windows",
     )
-    owners = compared.groupBy("window").agg(F.min(_position("first")).alias("owner"), F.count("*").alias("copies")).where("copies > 1")
-    later = compared.join(owners, "window").where(_position("first") > F.col("owner"))
-    return later.select("doc_id", "text_hash", "first", F.col("first").alias("last"))
+    # Most copies are told apart by their ids alone, which take little room to compare.
+    least = compared.groupBy("window").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    repeated = saved(compared.join(least, "window"), "repeated-windows")
+    in_first, place = F.col("doc_id").eqNullSafe(F.col("least")), F.struct("text_hash", "first")
+    within = repeated.where(in_first)
+    owners = within.groupBy("window").agg(F.min(place).alias("owner"), F.count("*").alias("copies")).where("copies > 1")
+    later = [repeated.where(~in_first), within.join(owners, "window").where(place > F.col("owner"))]
+    return reduce(DataFrame.unionByName, [rows.select("doc_id", "text_hash", "first", F.col("first").alias("last")) for rows in later])
 
 
 def repeated_windows(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.sources.tables import load_table
 from blotter.workspace import run_folder
@@ -39,8 +40,8 @@ def _permuted(batches: Iterator[pa.RecordBatch], shards: int, seed: int) -> Iter
     # Shard s starts at row ceil(s * total / shards).
     shard = place * shards // total
     slot = place - -(-shard * total // shards)
-    rest = table.drop_columns(["bucket", "scatter", "rows_before", "rows_total"]).take(pa.array(order))
-    out = rest.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
+    out = table.select(["row"]).take(pa.array(order))
+    out = out.append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
     yield from out.to_batches(max_chunksize=2_000)
 
 
@@ -55,7 +56,9 @@ def write_shards(
     identity = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
     sizes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(8)))
     buckets = int((sizes.first()[0] or 0) // bucket_bytes + 1)
-    scattered = docs.drop("shard", "slot").withColumn("scatter", F.xxhash64(F.lit(seed), identity, "text"))
+    # The row travels as one struct, so no column of it can clash with the ones named here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")])
+    scattered = docs.select(row.alias("row"), F.xxhash64(F.lit(seed), identity, "text").alias("scatter"))
     scattered = scattered.withColumn("bucket", F.pmod("scatter", F.lit(buckets)).cast("int"))
     # One row per bucket: a few numbers for each bucket_bytes of text.
     counts = dict(scattered.groupBy("bucket").count().collect())
@@ -68,9 +71,9 @@ def write_shards(
         .repartitionById(buckets, F.col("bucket"))
         .sortWithinPartitions("scatter")
     )
-    kept = [f for f in placed.schema if f.name not in ("bucket", "scatter", "rows_before", "rows_total")]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", shard int, slot long"
-    placed.mapInArrow(lambda batches: _permuted(batches, shards, seed), schema).write.parquet(path)
+    schema = T.StructType([placed.schema["row"]]).add("shard", T.IntegerType()).add("slot", T.LongType())
+    permuted = placed.mapInArrow(lambda batches: _permuted(batches, shards, seed), schema)
+    permuted.select("row.*", "shard", "slot").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -191,9 +191,11 @@ def keep_one_per_component(
     kept = rows.groupBy("component").agg(first.alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"), F.col("first.count").alias("equal_rows")
     )
-    matched = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"]))
-    single = matched.where("equal_rows = 1").select(docs["*"])
-    repeated = matched.where("equal_rows > 1").dropDuplicates(["kept_id", "kept_hash"]).select(docs["*"])
+    # The row travels as one struct, so no column of it can clash with the ones named here.
+    whole = docs.select(F.struct("*").alias("row"))
+    matched = whole.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("kept_hash")))
+    single = matched.where("equal_rows = 1").select("row.*")
+    repeated = matched.where("equal_rows > 1").dropDuplicates(["kept_id", "kept_hash"]).select("row.*")
     return single.unionByName(repeated)
 
 

@@ -82,3 +82,14 @@ def test_filters_keep_the_columns(spark):
     known = language.keep_identified(docs)
     assert known.columns == docs.columns
     assert not {201, 202, 203, 206} & {r.doc_id for r in known.collect()}
+
+
+@pytest.mark.parametrize(
+    "change", [OPERATORS["shards"], simhash.keep_one_per_component, line_dedup.drop_repeated_passages], ids=["shards", "simhash", "line_dedup"]
+)
+def test_columns_named_like_inner_ones_keep_their_values(spark, change):
+    names = ["row", "bucket", "scatter", "rows_before", "rows_total", "equal_rows", "kept_id", "kept_hash", "left", "_left", "ranges", "text_hash"]
+    docs = spark.createDataFrame(odd_rows(), SCHEMA).withColumns({n: F.lit(f"own {n}") for n in names})
+    kept = change(docs)
+    assert kept.columns[: len(docs.columns)] == docs.columns
+    assert {tuple(r) for r in kept.select(*names).collect()} == {tuple(f"own {n}" for n in names)}

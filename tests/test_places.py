@@ -82,6 +82,13 @@ def test_near_repeats_on_a_larger_sample(spark, small_dir):
     assert_same_rows(places.near_repeat_rates_job(spark, small_dir), duck_rows(small_dir, places.NEAR_REPEAT_RATES_DUCKDB))
 
 
+def test_near_repeats_send_no_report_to_each_neighbour(spark, small_dir):
+    plan = places.near_repeat_rates_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    below_window = plan[plan.index("Window") :]
+    dealt = below_window[below_window.index(" Exchange ") :].split("\n")[0]
+    assert "hashpartitioning(crm_cd" in dealt and "REPARTITION_BY_COL" in dealt
+
+
 def test_a_heavy_key_is_spread_over_the_partitions(spark):
     rng = random.Random(4)
     rows = [(i, 12 if i % 3 == 0 else rng.randint(1, 21)) for i in range(30_000)] + [(-1, None)]

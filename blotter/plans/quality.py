@@ -184,16 +184,19 @@ def quarantined(reports_by_table: DataFrame) -> DataFrame:
 
 
 def write_validated(reports_by_table: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid rows and quarantined rows (with reasons) in one pass over the input.
+    """Write valid rows and quarantined rows (with reasons) under ``out_dir``.
 
-    One Parquet dataset partitioned by ``outcome``: ``outcome=valid`` is the validated
-    table and ``outcome=quarantine`` the quarantine table. Returns both locations.
+    ``outcome=valid`` is the validated table and ``outcome=quarantine`` the quarantine table;
+    together they read as one dataset partitioned by ``outcome``. Returns both locations. Each is
+    written in a pass of its own, so that no task has to sort its rows by outcome first.
     """
-    checked = with_reasons(reports_by_table).withColumn(
-        "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("valid")
-    )
-    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return f"{out_dir}/outcome=valid", f"{out_dir}/outcome=quarantine"
+    if path_exists(reports_by_table.sparkSession, out_dir):
+        raise FileExistsError(f"{out_dir} already exists")
+    checked = with_reasons(reports_by_table)
+    valid, quarantine = f"{out_dir}/outcome=valid", f"{out_dir}/outcome=quarantine"
+    checked.where(F.size("reasons") == 0).write.parquet(valid)
+    checked.where(F.size("reasons") > 0).write.parquet(quarantine)
+    return valid, quarantine
 
 
 def incident_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,15 @@ def test_validated_split_is_complete(spark, odd_dir):
     good, bad = quality.write_validated(reports, tempfile.mkdtemp() + "/checked")
     assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == reports.count()
     assert spark.read.parquet(good).where(F.size("reasons") > 0).count() == 0
+
+
+def test_validated_rows_are_written_without_sorting_by_outcome(spark, odd_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from blotter.sources.tables import load_reports_by_table
+
+    def sorted_write(*_columns):
+        raise AssertionError("a partitioned write sorts every task's rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorted_write)
+    quality.write_validated(load_reports_by_table(spark, odd_dir), tempfile.mkdtemp() + "/checked")

@@ -16,7 +16,7 @@ from blotter.functions.dates import calendar_date, valid_time_of_day
 from blotter.operators.joins import join
 from blotter.operators.ranking import number_rows
 from blotter.schemas import REPORT_NAMES, REPORT_SCHEMA, REPORT_TABLES
-from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table
+from blotter.sources.tables import conform_reports, load_reports, load_reports_by_table, load_table, union_all
 from blotter.workspace import list_folders, path_exists, rename, run_folder
 
 #: Running numbers that one task writes out for rows that agree in date and number.
@@ -79,78 +79,74 @@ def latest_per_report(reports: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(n: int) -> Column:
-    """The shuffle partition, out of ``n``, in which an aggregate by ``dr_no`` puts the row."""
-    return F.pmod(F.hash("dr_no"), F.lit(n)).cast("int")
-
-
-def _bucket_count(spark: SparkSession, target: str) -> int | None:
-    layout = [f for f in list_folders(spark, target) if f.startswith("buckets=")] if path_exists(spark, target) else []
-    if len(layout) > 1:
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the finished versions, oldest first."""
+    names = [n for n in list_folders(spark, target) if not n.startswith("_")] if path_exists(spark, target) else []
+    if any(not n.startswith("version=") for n in names):
         raise ValueError(f"{target} is not a current-state table")
-    return int(layout[0].split("=", 1)[1]) if layout else None
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the finished versions, newest first."""
-    names = list_folders(spark, table) if path_exists(spark, table) else []
-    return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), reverse=True)
+    return sorted(int(n.split("=", 1)[1]) for n in names)
 
 
-def _current_buckets(spark: SparkSession, table: str, buckets: int) -> dict[int, str]:
-    """The folder with the newest version of each bucket that has rows."""
-    found: dict[int, str] = {}
-    for version in _versions(spark, table):
-        for name in list_folders(spark, f"{table}/version={version}"):
-            found.setdefault(int(name.split("=", 1)[1]), f"{table}/version={version}/{name}")
-        if len(found) == buckets:
-            break
-    return found
+def _same_number(other: str) -> Column:
+    return F.col("dr_no").eqNullSafe(F.col(other))
 
 
-def _read_buckets(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(*folders).select(*REPORT_NAMES)
+def _read_versions(spark: SparkSession, target: str, versions: list[int], columns: list[str]) -> DataFrame:
+    """``columns`` of the current row of every report number in these versions."""
+    if not versions:
+        return spark.createDataFrame([], REPORT_SCHEMA).select(*columns)
+    read = lambda kind, schema: union_all(*[
+        spark.read.schema(schema).parquet(f"{target}/version={v}/{kind}").withColumn("_version", F.lit(v)) for v in versions
+    ])
+    rows = read("rows", REPORT_SCHEMA).select(*columns, "_version")
+    replaced = read("replaced", "dr_no long").groupBy(F.col("dr_no").alias("_replaced")).agg(F.max("_version").alias("_by"))
+    if not replaced.isEmpty():
+        rows = join(rows, replaced, _same_number("_replaced") & (F.col("_version") < F.col("_by")), how="left_anti")
+    return rows.select(*columns)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, buckets: int | None = None) -> None:
     """Merge ``batch`` into the current-state table at ``target``, keyed by ``dr_no``.
 
-    The table is Parquet in ``buckets=<count>/version=<n>/bucket=<k>``. An upsert reads the
-    newest version of the buckets that the batch touches, merges them with the batch in one
-    aggregate, writes them beside the table and renames that folder to the next version as its
-    last step. Files of earlier versions are never changed: a stop at any point leaves the state
-    before or after the upsert, and applying the same batch again gives the same state. Readers
-    take the newest version of every bucket. Superseded bucket folders stay until whoever owns
-    the table deletes them. One upsert may run at a time.
-
-    ``buckets`` defaults to the session's shuffle partition count when the table is first
-    written; later upserts keep the table's bucket count. While both are equal, the aggregate's
-    shuffle already puts each bucket into one task and the rows are not shuffled again.
+    Each upsert adds a version: ``version=<n>/rows`` has the current rows that it brought, and
+    ``version=<n>/replaced`` the report numbers whose rows in earlier versions no longer count.
+    Only report numbers are compared with the table. A report that is new and stands once in the
+    batch is written where it was read; whole rows are shuffled only for reports filed again.
+
+    A version is written aside and renamed into place as the last step, and earlier ones are never
+    changed: a stop at any point leaves the state before or after the upsert, and applying the same
+    batch again gives the same state. Superseded rows stay until whoever owns the table rewrites
+    it. One upsert may run at a time.
+
+    With ``buckets`` the version's rows are dealt by report number into that many files; without
+    it every task writes its own.
     """
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = _bucket_count(spark, target) or buckets or shuffled
-    table = f"{target.rstrip('/')}/buckets={buckets}"
-    rows = conform_reports(batch)
-    touched = {r[0] for r in rows.select(_bucket(buckets)).distinct().collect()}
-    if not touched:
+    target = target.rstrip("/")
+    versions = _versions(spark, target)
+    rows = conform_reports(batch).select(*REPORT_NAMES)
+    if rows.isEmpty():
         return
-    current = _current_buckets(spark, table, buckets)
-    stored = _read_buckets(spark, [folder for bucket, folder in current.items() if bucket in touched])
-    merged = latest_per_report(stored.unionByName(rows.select(*REPORT_NAMES))).withColumn("bucket", _bucket(buckets))
-    if buckets != shuffled:
-        merged = merged.repartition(buckets, "bucket")
-    staging = f"{table}/_staging-{uuid.uuid4().hex}"
-    merged.write.partitionBy("bucket").parquet(staging)
-    rename(spark, staging, f"{table}/version={max(_versions(spark, table), default=0) + 1}")
+    staging = f"{target}/_staging-{uuid.uuid4().hex}"
+    numbers = rows.select("dr_no", F.lit(False).alias("stored")).unionByName(
+        _read_versions(spark, target, versions, ["dr_no"]).withColumn("stored", F.lit(True))
+    )
+    counts = numbers.groupBy("dr_no").agg(F.count(F.lit(1)).alias("rows"), F.min("stored").alias("only_stored"), F.max("stored").alias("stored"))
+    counts.where("rows > 1 AND NOT only_stored").select("dr_no", "stored").write.parquet(f"{staging}/_again")
+    again = spark.read.schema("dr_no long, stored boolean").parquet(f"{staging}/_again").withColumnRenamed("dr_no", "_again")
+    again.where("stored").select(F.col("_again").alias("dr_no")).write.parquet(f"{staging}/replaced")
+    refiled = join(rows, again, _same_number("_again"), how="left_semi")
+    if not again.where("stored").isEmpty():
+        stored = _read_versions(spark, target, versions, REPORT_NAMES)
+        refiled = refiled.unionByName(join(stored, again, _same_number("_again"), how="left_semi"))
+    current = join(rows, again, _same_number("_again"), how="left_anti").unionByName(latest_per_report(refiled))
+    (current.repartition(buckets, "dr_no") if buckets else current).write.parquet(f"{staging}/rows")
+    rename(spark, staging, f"{target}/version={max(versions, default=0) + 1}")
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table, in report column order; empty before the first upsert."""
-    buckets = _bucket_count(spark, target)
-    found = _current_buckets(spark, f"{target.rstrip('/')}/buckets={buckets}", buckets) if buckets else {}
-    return _read_buckets(spark, list(found.values()))
+    target = target.rstrip("/")
+    return _read_versions(spark, target, _versions(spark, target), REPORT_NAMES)
 
 
 def latest_report_state(spark: SparkSession, tables_dir: str) -> DataFrame:

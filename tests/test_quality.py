@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import quality
-from blotter.schemas import REPORT_NAMES
+from blotter.schemas import REPORT_NAMES, REPORT_SCHEMA
 from blotter.sources.tables import load_reports, load_table
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -71,6 +71,20 @@ def test_stopped_upserts_leave_the_state_before_them(spark, odd_dir, monkeypatch
         assert sorted(quality.read_latest(spark, stopped).collect()) == then
 
 
+def test_an_upsert_merges_only_reports_filed_again(spark, monkeypatch):
+    # Made-up reports: 3 stands twice in the first batch, 5 comes again in the second.
+    row = lambda number, day: tuple({"dr_no": number, "date_rptd": f"01/{day:02d}/2020"}.get(n) for n in REPORT_NAMES)
+    batches = [[row(n, 1) for n in [*range(100), None]] + [row(3, 2)], [row(n, 3) for n in range(100, 150)] + [row(5, 4)]]
+    merged, merge, target = [], quality.latest_per_report, tempfile.mkdtemp() + "/state"
+    monkeypatch.setattr(quality, "latest_per_report", lambda df: merged.append(df.count()) or merge(df))
+    for rows in batches:
+        quality.upsert_latest(spark, spark.createDataFrame(rows, REPORT_SCHEMA), target)
+    assert merged == [2, 2]
+    state = {r.dr_no: r.date_rptd for r in quality.read_latest(spark, target).collect()}
+    assert quality.read_latest(spark, target).count() == len(state) == 151
+    assert (state[3], state[5], state[None], state[120]) == ("01/02/2020", "01/04/2020", "01/01/2020", "01/03/2020")
+
+
 def test_latest_tie_rule(spark):
     # Made-up re-filings of one report: an unreadable date, two rows on the latest day, an exact repeat.
     base = {n: None for n in REPORT_NAMES}
@@ -79,8 +93,6 @@ def test_latest_tie_rule(spark):
         r = dict(base, dr_no=7, date_rptd=date, status=status)
         rows.append(tuple(r[n] for n in REPORT_NAMES))
     rows.append(rows[1])
-    from blotter.schemas import REPORT_SCHEMA
-
     df = spark.createDataFrame(rows, REPORT_SCHEMA)
     out = quality.latest_per_report(df).collect()
     assert len(out) == 1 and out[0].date_rptd in ("01/02/2020 12:00:00 AM", "1/2/2020")

@@ -32,8 +32,11 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: A character outside these ranges may be newer than one of the Unicode tables in use, so
 #: texts that hold one are normalised and split by the ``tokenizers`` library itself.
 OUTSIDE_SETTLED_UNICODE = regex.compile(r"[^\x00-\u0557\u2010-\u2027\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
-#: Encoded pieces that one Python worker keeps; they take about 300 MB when full.
-CACHED_PIECES = 1_500_000
+#: Encoded pieces that one Python worker keeps; they take about 50 MB when full.
+CACHED_PIECES = 250_000
+#: Marks for pieces that came before. A piece is kept from its second time on, so that the many
+#: pieces that come only once take no room. Two pieces may share a mark.
+SEEN_MARKS = 2**23
 LONGEST_CACHED = 64
 
 
@@ -49,6 +52,7 @@ class PieceCodec(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.seen = bytearray(SEEN_MARKS)
         spec = json.loads(definition)
         model = spec["model"]
         vocab: dict[str, int] = model["vocab"]
@@ -74,8 +78,13 @@ class PieceCodec(dict):
     def __missing__(self, piece: str) -> bytes:
         packed = array("I", self.merge(piece.encode())).tobytes()
         if len(piece) <= LONGEST_CACHED:
+            mark = hash(piece) % SEEN_MARKS
+            if not self.seen[mark]:
+                self.seen[mark] = 1
+                return packed
             if len(self) >= CACHED_PIECES:
                 self.clear()
+                self.seen = bytearray(SEEN_MARKS)
             self[piece] = packed
         return packed
 

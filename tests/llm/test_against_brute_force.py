@@ -265,3 +265,11 @@ def test_the_written_shards_hold_every_column(spark, tmp_path, monkeypatch):
     assert shards.sharded_documents_job(spark, str(tmp_path)).count() == len(odd_rows())
     written = spark.read.parquet(f"{tmp_path}/shards").drop("shard", "slot")
     assert sorted(map(str, written.collect())) == sorted(map(str, spark.createDataFrame(odd_rows(), SCHEMA).collect()))
+
+
+def test_only_pieces_that_come_again_are_kept():
+    codec = bpe.PieceCodec(bpe.vocabulary_text())
+    first = codec.encode("lanternfishes drift")
+    assert not len(codec)
+    assert codec.encode("lanternfishes drift") == first and set(codec) == {"lanternfishes", "drift"}
+    assert codec.encode("lanternfishes drift") == first
